@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpred.operators import graph, pairs, ranking
+from linkpred.operators import explain, graph, pairs, profile, ranking
 from linkpred.plans import predict
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
@@ -93,3 +93,150 @@ def write_ranked_jaccard_links(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "ranked-jaccard-links")
     predict.write_ranked_links(predict_by_jaccard(spark, folder), out, "jaccard")
     return predict.read_ranked_lines(spark, out)
+
+
+# --- graph profile ----------------------------------------------------------
+
+
+def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct co-authors, self-link flag and row count per author."""
+    return profile.node_degree_profile(tables.coauthor_edges(spark, folder))
+
+
+def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many authors have each number of distinct co-authors."""
+    adj = graph.adjacency_from_canonical(_canonical(spark, folder))
+    return profile.degree_distribution(graph.node_degrees(adj))
+
+
+def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row size profile of the co-authorship graph and its workload."""
+    edges = tables.coauthor_edges(spark, folder)
+    return profile.graph_summary(edges, graph.canonical_edges(edges))
+
+
+def two_hop_fanout_by_node(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 authors generating the most two-hop rows, with their share."""
+    adj = graph.adjacency_from_canonical(_canonical(spark, folder))
+    fan = profile.fanout(graph.node_degrees(adj))
+    total = fan.agg(F.sum("fanout").cast("double")).scalar()
+    top = fan.orderBy(F.col("fanout").desc(), F.col("node").asc()).limit(100)
+    return top.select("node", "degree", "fanout", (F.col("fanout") / total).alias("share"))
+
+
+def edge_lines_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size profile of the exported edge-list graph."""
+    edges = lines_io.parse_edge_lines(tables.edge_lines(spark, folder))
+    summary = profile.graph_summary(edges, graph.canonical_edges(edges), rows_name="lines")
+    return summary.select("lines", "nodes", "edges", "self_loops", "max_degree", "two_hop", "candidates")
+
+
+# --- rankings and scores ----------------------------------------------------
+
+
+def top_common_with_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by shared co-authors plus every pair tied with the 20th."""
+    cands = pairs.unlinked_candidates(_canonical(spark, folder))
+    chosen = ranking.top_with_ties(cands, "common", TOP)
+    return ranking.dense_rank_of(chosen, "common").select("u", "v", "common", "dense_rank")
+
+
+def top_jaccard_with_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by Jaccard plus every pair tied with the 20th, exactly."""
+    scored = predict.jaccard_candidates(_canonical(spark, folder))
+    return ranking.top_with_ties(scored, "jaccard", TOP, exact_ratio=("common", "union_size"))
+
+
+def per_node_top_common(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's 10 best suggestions by shared co-authors."""
+    cands = pairs.unlinked_candidates(_canonical(spark, folder))
+    return ranking.per_node_top(cands, "common", 10)
+
+
+def per_node_top_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's 10 best suggestions by Jaccard coefficient."""
+    scored = predict.jaccard_candidates(_canonical(spark, folder))
+    return ranking.per_node_top(scored, "jaccard", 10)
+
+
+def _weighted_top(spark: SparkSession, folder: str, weight: str) -> DataFrame:
+    scored = pairs.candidate_scores(_canonical(spark, folder), weights=[weight], degrees=False)
+    return ranking.top_links(scored, weight, TOP).select("u", "v", "common", weight)
+
+
+def adamic_adar_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by Adamic-Adar score."""
+    return _weighted_top(spark, folder, "adamic_adar")
+
+
+def resource_allocation_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by resource-allocation score."""
+    return _weighted_top(spark, folder, "resource_allocation")
+
+
+def preferential_attachment_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by product of the two degrees."""
+    scored = pairs.with_similarity_scores(pairs.candidate_scores(_canonical(spark, folder)))
+    return ranking.top_links(scored, "preferential_attachment", TOP).select(
+        "u", "v", "preferential_attachment"
+    )
+
+
+def cosine_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by cosine (Salton) similarity."""
+    scored = pairs.with_similarity_scores(pairs.candidate_scores(_canonical(spark, folder)))
+    return ranking.top_links(scored, "cosine", TOP).select("u", "v", "common", "cosine")
+
+
+FEATURE_COLUMNS = [
+    "u", "v", "deg_u", "deg_v", "common", "union_size", "jaccard", "adamic_adar",
+    "resource_allocation", "cosine", "sorensen", "hub_promoted",
+]
+
+
+def candidate_features(canonical: DataFrame) -> DataFrame:
+    """Every candidate with all neighborhood scores (see ``FEATURE_COLUMNS``)."""
+    scored = pairs.candidate_scores(canonical, weights=["adamic_adar", "resource_allocation"])
+    return pairs.with_similarity_scores(scored).select(*FEATURE_COLUMNS)
+
+
+def candidate_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the candidate feature table as Parquet and return it read back."""
+    out = new_folder(spark, "candidate-features")
+    candidate_features(_canonical(spark, folder)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def two_hop_reach_by_node(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author: size of its suggestion list and its best shared count."""
+    cands = pairs.unlinked_candidates(_canonical(spark, folder))
+    by_node = ranking.suggestions_by_node(cands, "common")
+    return by_node.groupBy("node").agg(
+        F.count(F.lit(1)).alias("reach"), F.max("common").alias("best_common")
+    )
+
+
+def shared_coauthor_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared co-authors of each of the top 20 suggested pairs."""
+    canonical = _canonical(spark, folder)
+    top = ranking.with_rank(
+        ranking.top_links(pairs.unlinked_candidates(canonical), "common", TOP), "common"
+    )
+    adj = graph.adjacency_from_canonical(canonical)
+    return explain.shared_neighbors(top, adj).select("rank", "u", "v", "common", "shared")
+
+
+def common_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of candidates per shared-neighbor count."""
+    cands = pairs.unlinked_candidates(_canonical(spark, folder))
+    return cands.groupBy("common").agg(F.count(F.lit(1)).alias("candidates"))
+
+
+def jaccard_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates per Jaccard band ``ceil(10 * jaccard)``, on the exact ratio."""
+    scored = predict.jaccard_candidates(_canonical(spark, folder))
+    c, n = F.col("common"), F.col("union_size")
+    band = F.expr("(common * 10 + union_size - 1) div union_size").cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.count(F.when(c == n, 1)).alias("perfect")
+    )

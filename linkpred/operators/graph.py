@@ -11,15 +11,17 @@ Scale notes
   the reverse direction is added, so the de-duplicating shuffle carries each
   undirected edge once and map-side partial aggregation folds repeats (a hot
   author's repeated links) before they leave the task.
-* The two-hop self-join is quadratic in degree.  A plain equi-join on the
-  shared neighbor sends a node of degree ``d`` to one task that must emit
-  ``d*(d-1)/2`` rows.  ``two_hop_pairs`` therefore splits every node whose
-  degree exceeds ``block`` into a ``b x b`` grid of cells (``b =
-  ceil(d / block)``): each neighbor row is hashed to one grid row on the left
-  and one grid column on the right and replicated across the other axis.  A
-  cell then emits at most about ``block**2`` rows, whatever the hub's degree,
-  and nodes below ``block`` keep the plain join (one cell).  The replication
-  overhead is ``2*d*b`` rows against ``d**2/2`` output rows.
+* The two-hop step is quadratic in degree: a node of degree ``d`` is the
+  shared neighbor of ``d*(d-1)/2`` pairs.  ``two_hop_pairs`` routes nodes by
+  degree.  A node with at most ``block`` neighbors has them gathered into one
+  sorted array (bounded by ``block``) and each element is paired with the
+  ones after it, which emits every pair once without a join.  A node above
+  ``block`` is split into a ``b x b`` grid of join cells (``b = ceil(d /
+  block)``): each neighbor row is hashed to one grid row on the left and one
+  grid column on the right and replicated across the other axis, so a cell
+  emits at most about ``block**2`` rows whatever the hub's degree.  The
+  replication overhead is ``2*d*b`` rows against ``d**2/2`` output rows, and
+  no task ever holds more than ``block`` neighbors of one node.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of neighbors of one node that a single join cell pairs up.
+# Largest degree of a node whose neighbor list is paired up in one row
+# group; above it, a node's neighbors are spread over a grid of join cells.
 DEFAULT_BLOCK = 2048
 
 
@@ -87,13 +90,46 @@ def with_degrees(adjacency: DataFrame, degrees: DataFrame | None = None) -> Data
     return adjacency.join(dst_deg, "dst").join(src_deg, "src")
 
 
+def _light_pairs(light: DataFrame, has_deg: bool) -> DataFrame:
+    """Two-hop rows of nodes with at most ``block`` neighbors.
+
+    The neighbors of each such node are gathered into one sorted array
+    (bounded by ``block``), and every pair is emitted once by pairing each
+    element with the elements after it: exactly ``d*(d-1)/2`` rows, no join
+    and no ``u < v`` filter over ``d**2`` rows.
+    """
+    fields = [F.col("dst").alias("n")]
+    if has_deg:
+        fields.append(F.col("dst_degree").alias("d"))
+    grouped = light.groupBy(F.col("src").alias("via")).agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("nb")
+    )
+    first = grouped.select(
+        "via",
+        F.size("nb").cast("bigint").alias("via_degree"),
+        "nb",
+        F.posexplode("nb").alias("i", "left"),
+    )
+    rest = F.slice("nb", F.col("i") + 2, F.size("nb") - F.col("i") - 1)
+    paired = first.select("via", "via_degree", "left", F.explode(rest).alias("right"))
+    cols = [
+        F.col("left.n").alias("u"),
+        F.col("right.n").alias("v"),
+        "via",
+        "via_degree",
+    ]
+    if has_deg:
+        cols += [F.col("left.d").alias("u_degree"), F.col("right.d").alias("v_degree")]
+    return paired.select(*cols)
+
+
 def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
-    """Left and right inputs of the salted two-hop self-join.
+    """Left and right inputs of the salted two-hop self-join of heavy nodes.
 
     ``adj`` carries ``src`` (the shared neighbor), ``dst``, ``src_degree`` and
     optionally ``dst_degree``.  Both sides are keyed by ``(via, cell)``.
     """
-    cells = F.greatest(F.ceil(F.col("src_degree") / F.lit(block)), F.lit(1)).cast("int")
+    cells = F.ceil(F.col("src_degree") / F.lit(block)).cast("int")
     slot = F.pmod(F.xxhash64("dst"), cells.cast("bigint")).cast("int")
     has_deg = "dst_degree" in adj.columns
 
@@ -119,6 +155,16 @@ def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     return side("u", True), side("v", False)
 
 
+def _heavy_pairs(heavy: DataFrame, block: int, has_deg: bool) -> DataFrame:
+    """Two-hop rows of nodes with more than ``block`` neighbors, via the grid join."""
+    left, right = _grid_sides(heavy, block)
+    joined = left.join(right.drop("via_degree"), ["via", "cell"]).where(F.col("u") < F.col("v"))
+    cols = ["u", "v", "via", "via_degree"]
+    if has_deg:
+        cols += ["u_degree", "v_degree"]
+    return joined.select(*cols)
+
+
 def two_hop_pairs(
     adjacency: DataFrame,
     *,
@@ -130,20 +176,27 @@ def two_hop_pairs(
     Returns ``(u, v, via, via_degree)``, plus ``u_degree`` and ``v_degree``
     when ``neighbor_degrees`` is set.  Linked pairs are included.  The number
     of rows for a pair equals ``|N(u) & N(v)|``.
+
+    Nodes are routed by degree.  The table of heavy nodes (degree above
+    ``block``) holds at most ``2E / block`` rows and in practice a handful;
+    it is joined with a plain join, which adaptive execution turns into a
+    broadcast only when its measured size is small, and a shuffle join
+    otherwise.
     """
     if block < 1:
         raise ValueError("block must be positive")
+    deg = node_degrees(adjacency)
+    adj = adjacency
     if neighbor_degrees:
-        adj = with_degrees(adjacency)
-    else:
-        deg = node_degrees(adjacency)
-        adj = adjacency.join(
-            deg.select(F.col("node").alias("src"), F.col("degree").alias("src_degree")),
-            "src",
+        adj = adj.join(
+            deg.select(F.col("node").alias("dst"), F.col("degree").alias("dst_degree")), "dst"
         )
-    left, right = _grid_sides(adj, block)
-    joined = left.join(right.drop("via_degree"), ["via", "cell"]).where(F.col("u") < F.col("v"))
-    cols = ["u", "v", "via", "via_degree"]
-    if neighbor_degrees:
-        cols += ["u_degree", "v_degree"]
-    return joined.select(*cols)
+    heavy_nodes = deg.where(F.col("degree") > block).select(
+        F.col("node").alias("src"), F.col("degree").alias("src_degree")
+    )
+    tagged = adj.join(heavy_nodes, "src", "left")
+    light = tagged.where(F.col("src_degree").isNull()).drop("src_degree")
+    heavy = tagged.where(F.col("src_degree").isNotNull())
+    return _light_pairs(light, neighbor_degrees).unionByName(
+        _heavy_pairs(heavy, block, neighbor_degrees)
+    )

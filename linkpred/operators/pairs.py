@@ -35,14 +35,21 @@ NEIGHBOR_WEIGHTS = {
 }
 
 
-def _pair_stats(
+def pair_table(
     canonical: DataFrame,
     *,
-    unlinked_only: bool,
+    with_links: bool,
     weights: Iterable[str] = (),
     neighbor_degrees: bool = False,
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
+    """One aggregate over two-hop rows (and edge markers) keyed by ``(u, v)``.
+
+    Columns: ``u, v, common``; ``linked`` (0/1) when ``with_links`` is set,
+    in which case linked pairs without a shared neighbor also appear with
+    ``common = 0``; one column per name in ``weights``; ``deg_u`` and
+    ``deg_v`` when ``neighbor_degrees`` is set.
+    """
     weights = list(weights)
     unknown = set(weights) - set(NEIGHBOR_WEIGHTS)
     if unknown:
@@ -56,7 +63,7 @@ def _pair_stats(
         hop_cols += [F.col("u_degree"), F.col("v_degree")]
     stacked = hops.select(*hop_cols)
 
-    if unlinked_only:
+    if with_links:
         marks = canonical.where(F.col("a") < F.col("b")).select(
             F.col("a").alias("u"),
             F.col("b").alias("v"),
@@ -72,15 +79,19 @@ def _pair_stats(
         stacked = stacked.unionByName(marks)
 
     aggs = [F.sum("hop").cast("bigint").alias("common")]
-    if unlinked_only:
+    if with_links:
         aggs.append(F.max("linked").alias("linked"))
     aggs += [F.sum(w).cast("double").alias(w) for w in weights]
     if neighbor_degrees:
         aggs += [F.max("u_degree").alias("deg_u"), F.max("v_degree").alias("deg_v")]
-    grouped = stacked.groupBy("u", "v").agg(*aggs)
+    return stacked.groupBy("u", "v").agg(*aggs)
+
+
+def _pair_stats(canonical: DataFrame, *, unlinked_only: bool, **kw) -> DataFrame:
+    table = pair_table(canonical, with_links=unlinked_only, **kw)
     if unlinked_only:
-        grouped = grouped.where((F.col("linked") == 0) & (F.col("common") > 0)).drop("linked")
-    return grouped
+        table = table.where((F.col("linked") == 0) & (F.col("common") > 0)).drop("linked")
+    return table
 
 
 def common_neighbor_counts(canonical: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:

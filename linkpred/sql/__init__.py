@@ -1,8 +1,9 @@
 """SQL statements that state what the named analyses return.
 
 Each ``<name>.sql`` file is plain SQL over the tables registered as views
-under their own names.  A file whose first line is ``-- prefix: <other>``
-is appended to the common table expressions in ``<other>.sql``.  The
+under their own names.  A file whose first line is ``-- prefix: <a> <b> ...``
+is appended to the common table expressions in ``<a>.sql``, ``<b>.sql``,
+... in that order.  The
 statements define results by their set definitions, so they serve as an
 independent check of the Spark plans (for example with DuckDB).
 """
@@ -23,8 +24,8 @@ def statement(name: str) -> str:
     body = _text(name)
     first, _, rest = body.partition("\n")
     if first.startswith(_PREFIX_MARK):
-        prefix = _text(first[len(_PREFIX_MARK):].strip())
-        return prefix.rstrip() + "\n" + rest
+        parts = [_text(p).rstrip() for p in first[len(_PREFIX_MARK):].split()]
+        return "\n".join(parts) + "\n" + rest
     return body
 
 

@@ -1,2 +1,2 @@
--- prefix: graph_prefix
+-- prefix: coauthor_source_prefix graph_prefix
 SELECT u, v, common FROM pairs

@@ -1,2 +1,2 @@
--- prefix: graph_prefix
+-- prefix: coauthor_source_prefix graph_prefix
 SELECT u, v, jaccard FROM scored ORDER BY jaccard DESC, u, v LIMIT 20
