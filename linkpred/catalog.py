@@ -9,11 +9,13 @@ shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkpred.operators import explain, graph, pairs, profile, ranking
-from linkpred.plans import predict
+from linkpred.plans import evaluation, feed, predict, uploads
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
 from linkpred.sources import tables
@@ -240,3 +242,78 @@ def jaccard_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("candidates"), F.count(F.when(c == n, 1)).alias("perfect")
     )
+
+
+# --- feed hygiene and uploads -----------------------------------------------
+
+
+def dedup_link_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed without redelivered copies as a table and read it back."""
+    out = new_folder(spark, "links-deduplicated")
+    feed.write_table(feed.dedup_links(tables.link_feed(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def link_feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed source: rows, copies, unresolved ends, self-links, late and undated rows."""
+    return feed.quality_report(tables.link_feed(spark, folder))
+
+
+def export_edge_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each undirected edge once as ``a<TAB>b`` text and read the lines back."""
+    out = new_folder(spark, "edge-list-export")
+    lines_io.write_edge_list(_canonical(spark, folder), out)
+    text = spark.read.text(out)
+    return lines_io.parse_edge_lines(text.select("value", F.col("value").alias("line"))).select(
+        F.col("src").alias("a"), F.col("dst").alias("b"), F.col("line").alias("value")
+    )
+
+
+def validate_edge_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Write good upload lines as typed edges and bad ones to a quarantine; read both back."""
+    edges_out = new_folder(spark, "upload-edges")
+    quarantine_out = new_folder(spark, "upload-quarantine")
+    uploads.validate_uploads(tables.upload_lines(spark, folder), edges_out, quarantine_out)
+    return uploads.read_validated(spark, edges_out, quarantine_out)
+
+
+def upload_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload file: accepted lines and quarantined lines per reason."""
+    return uploads.quarantine_summary(tables.upload_lines(spark, folder))
+
+
+def uploaded_graph_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 common-neighbor suggestions on the graph of the good upload lines."""
+    edges_out = new_folder(spark, "upload-edges")
+    quarantine_out = new_folder(spark, "upload-quarantine")
+    uploads.validate_uploads(tables.upload_lines(spark, folder), edges_out, quarantine_out)
+    good = spark.read.parquet(edges_out).select("src", "dst")
+    return predict.predict_by_common_neighbors(good, TOP)
+
+
+# --- time-aware analyses ----------------------------------------------------
+
+AS_OF = dt.datetime(2022, 1, 1)
+HOLDOUT_CUTOFF = dt.datetime(2023, 1, 1)
+BACKTEST_YEARS = range(2016, 2025)
+
+
+def predict_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The common-neighbor top 20 from the rows loaded before 2022-01-01."""
+    rows = evaluation.known_before(tables.link_feed(spark, folder), AS_OF)
+    return predict.predict_by_common_neighbors(rows, TOP)
+
+
+def new_pairs_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """First collaborations per month and their running total."""
+    return evaluation.new_pairs_by_month(tables.link_feed(spark, folder))
+
+
+def holdout_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision at 100 of five scores trained before 2023 against links from 2023 on."""
+    return evaluation.holdout_precision(tables.link_feed(spark, folder), HOLDOUT_CUTOFF, 100)
+
+
+def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly precision at 100 of common-neighbor suggestions, 2016 to 2024."""
+    return evaluation.rolling_backtest(tables.link_feed(spark, folder), BACKTEST_YEARS, 100)
