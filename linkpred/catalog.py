@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpred.operators import explain, graph, pairs, profile, ranking
+from linkpred.operators import explain, graph, pairs, profile, ranking, structure
 from linkpred.plans import evaluation, feed, predict, uploads
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
@@ -317,3 +317,32 @@ def holdout_precision_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly precision at 100 of common-neighbor suggestions, 2016 to 2024."""
     return evaluation.rolling_backtest(tables.link_feed(spark, folder), BACKTEST_YEARS, 100)
+
+
+# --- whole-graph structure --------------------------------------------------
+
+
+def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed co-author triangles, wedges and transitivity of the simple graph."""
+    return structure.triangle_summary(_canonical(spark, folder))
+
+
+def node_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each author and its local clustering coefficient."""
+    return structure.node_clustering(_canonical(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's component, named by its smallest author id."""
+    return structure.connected_components(_canonical(spark, folder))
+
+
+def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors and distinct links per connected component."""
+    canonical = _canonical(spark, folder)
+    return structure.component_sizes(canonical, structure.connected_components(canonical))
+
+
+def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every author of the simple co-authorship graph."""
+    return structure.core_numbers(_canonical(spark, folder))
