@@ -19,6 +19,7 @@ from linkpred.plans import evaluation, feed, predict, uploads
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
 from linkpred.sources import tables
+from linkpred.streaming import candidates as increments
 
 TOP = 20
 
@@ -346,3 +347,15 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def k_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Core number of every author of the simple co-authorship graph."""
     return structure.core_numbers(_canonical(spark, folder))
+
+
+# --- incremental maintenance ------------------------------------------------
+
+REFRESH_START = dt.datetime(2024, 1, 1)
+
+
+def incremental_candidate_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates kept current by daily batches after an initial table, read back."""
+    store = new_folder(spark, "candidate-store")
+    increments.refresh_daily(spark, store, tables.link_feed(spark, folder), REFRESH_START)
+    return increments.candidates(spark, store)
