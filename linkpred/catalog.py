@@ -20,6 +20,7 @@ from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
 from linkpred.sources import tables
 from linkpred.streaming import candidates as increments
+from linkpred.streaming import pair_history
 
 TOP = 20
 
@@ -359,3 +360,13 @@ def incremental_candidate_refresh(spark: SparkSession, folder: str) -> DataFrame
     store = new_folder(spark, "candidate-store")
     increments.refresh_daily(spark, store, tables.link_feed(spark, folder), REFRESH_START)
     return increments.candidates(spark, store)
+
+
+def merge_link_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-pair collaboration table built by daily upserts, resumed once midway."""
+    store = new_folder(spark, "pair-history")
+    feed_rows = tables.link_feed(spark, folder)
+    # Apply the days up to the end of 2019, stop, then resume with the rest.
+    pair_history.apply_days(spark, store, feed_rows, through_day=20191231)
+    pair_history.apply_days(spark, store, feed_rows)
+    return pair_history.pair_table(spark, store)
