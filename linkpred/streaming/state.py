@@ -72,32 +72,60 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+def _first_alert(key, frames, group_state):
+    """Emit a pair's earliest row the first time the pair is seen.
+
+    Runs once per pair with rows in a micro-batch.  The state keeps the
+    ``(loaded_at, link_id)`` of the row already alerted; a later batch emits
+    again only if it brings an even earlier row (possible only when the feed
+    arrives out of load order), so ``first_seen`` always ends at the true
+    first row and an in-order feed alerts each pair exactly once.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(frames), ignore_index=True)
+    rows = rows.sort_values(["loaded_at", "link_id"], kind="mergesort")
+    best = rows.iloc[:1]
+    mark = (best["loaded_at"].iloc[0], int(best["link_id"].iloc[0]))
+    if group_state.exists:
+        seen = group_state.get
+        if (pd.Timestamp(seen[0]), seen[1]) <= (pd.Timestamp(mark[0]), mark[1]):
+            return
+    group_state.update((mark[0].to_pydatetime() if hasattr(mark[0], "to_pydatetime") else mark[0], mark[1]))
+    yield best[["a", "b", "link_id", "paper_id", "linked_at", "loaded_at"]]
+
+
+FIRST_STATE_SCHEMA = T.StructType(
+    [T.StructField("loaded_at", T.TimestampType()), T.StructField("link_id", T.LongType())]
+)
+
+
 def start_first_seen_stream(stream: DataFrame, alerts_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Alert the first time each undirected pair is seen.
 
-    The state store keeps, per pair, the earliest row by ``(loaded_at,
-    link_id)``.  In update mode a micro-batch emits a pair only when that
-    earliest row changes, which for a feed arriving in load order is exactly
-    once: when the pair first appears.  Copies of the first row change
-    nothing and emit nothing.
+    Rows are keyed by the pair ``(least, greatest)``; per pair the state
+    store remembers which row was alerted, and only the earliest row of a
+    pair's first batch is emitted.  Copies and later rows emit nothing.  The
+    per-pair step needs "the earliest of this batch's rows, unless already
+    alerted", which built-in streaming operators cannot express, so it is a
+    grouped pandas function over Arrow batches.
     """
-    first = F.min(
-        F.struct("loaded_at", "link_id", "paper_id", "linked_at")
-    ).alias("first")
-    pairs = _resolved(stream).groupBy(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    ).agg(first)
+    keyed = _resolved(stream).select(
+        F.least("src", "dst").alias("a"),
+        F.greatest("src", "dst").alias("b"),
+        "link_id",
+        "paper_id",
+        "linked_at",
+        "loaded_at",
+    )
+    alerts = keyed.groupBy("a", "b").applyInPandasWithState(
+        _first_alert, ALERT_SCHEMA, FIRST_STATE_SCHEMA, "append", "NoTimeout"
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.select(
-                "a", "b", "first.link_id", "first.paper_id", "first.linked_at", "first.loaded_at"
-            ),
-            alerts_path,
-            batch_id,
-        )
-
-    writer = pairs.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+        write_batch(batch, alerts_path, batch_id)
+
+    writer = alerts.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
