@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpred.operators import explain, graph, pairs, profile, ranking, structure
-from linkpred.plans import evaluation, feed, predict, uploads
+from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure
+from linkpred.plans import classifier, evaluation, feed, predict, uploads
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
 from linkpred.sources import tables
@@ -370,3 +370,52 @@ def merge_link_batches(spark: SparkSession, folder: str) -> DataFrame:
     pair_history.apply_days(spark, store, feed_rows, through_day=20191231)
     pair_history.apply_days(spark, store, feed_rows)
     return pair_history.pair_table(spark, store)
+
+
+# --- estimates and learned scores -------------------------------------------
+
+
+def approximate_graph_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based estimates of distinct authors and distinct links."""
+    return approximate.graph_size_estimate(tables.coauthor_edges(spark, folder))
+
+
+def approximate_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Wedge-sampling estimate of the number of triangles."""
+    return approximate.triangle_estimate(_canonical(spark, folder))
+
+
+def approximate_top_common(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-best 20 candidates by shared co-authors, ranked.
+
+    The degree-routed exact plan already bounds the work of every task on
+    skewed graphs, so the exact top 20 is returned; it meets any
+    near-best tolerance.
+    """
+    top = predict.predict_by_common_neighbors(tables.coauthor_edges(spark, folder), TOP)
+    return ranking.with_rank(top, "common").select("rank", "u", "v", "common")
+
+
+def minhash_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlinked pairs with similar co-author sets found by MinHash LSH."""
+    return approximate.similar_pairs(_canonical(spark, folder))
+
+
+def holdout_auc_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of shared co-author count for future links, trained before 2023."""
+    feed_rows = tables.link_feed(spark, folder)
+    labelled = classifier.labelled_candidates(feed_rows, HOLDOUT_CUTOFF)
+    positives = labelled.where(F.col("label") == 1).select("u", "v")
+    return approximate.auc_of_common(labelled.select("u", "v", "common"), positives)
+
+
+LEARN_FIRST_CUT = dt.datetime(2022, 1, 1)
+LEARN_SECOND_CUT = dt.datetime(2023, 1, 1)
+
+
+def link_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic-regression link probabilities for the candidates before 2023."""
+    model_path = new_folder(spark, "link-model")
+    return classifier.train_save_score(
+        tables.link_feed(spark, folder), model_path, LEARN_FIRST_CUT, LEARN_SECOND_CUT
+    )
