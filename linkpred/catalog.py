@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure
+from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure, walks
 from linkpred.plans import classifier, evaluation, feed, predict, uploads
 from linkpred.plans.storage import new_folder
 from linkpred.sources import edge_lines as lines_io
@@ -419,3 +419,18 @@ def link_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classifier.train_save_score(
         tables.link_feed(spark, folder), model_path, LEARN_FIRST_CUT, LEARN_SECOND_CUT
     )
+
+
+# --- walk-count scores ------------------------------------------------------
+
+
+def local_path_index_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 unlinked pairs by two-hop paths plus 0.01 times three-hop walks."""
+    scored = walks.local_path_index(walks.walk_counts(_canonical(spark, folder)), 100)
+    return ranking.top_links(scored, "score", TOP).select("u", "v", "w2", "w3", "score")
+
+
+def katz_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 unlinked pairs by Katz index truncated to walks of length three (beta 0.05)."""
+    scored = walks.truncated_katz(walks.walk_counts(_canonical(spark, folder)), 20)
+    return ranking.top_links(scored, "katz", TOP).select("u", "v", "w2", "w3", "katz")

@@ -13,15 +13,15 @@ Scale notes
   author's repeated links) before they leave the task.
 * The two-hop step is quadratic in degree: a node of degree ``d`` is the
   shared neighbor of ``d*(d-1)/2`` pairs.  ``two_hop_pairs`` routes nodes by
-  degree.  A node with at most ``block`` neighbors has them gathered into one
-  sorted array (bounded by ``block``) and each element is paired with the
-  ones after it, which emits every pair once without a join.  A node above
-  ``block`` is split into a ``b x b`` grid of join cells (``b = ceil(d /
-  block)``): each neighbor row is hashed to one grid row on the left and one
-  grid column on the right and replicated across the other axis, so a cell
-  emits at most about ``block**2`` rows whatever the hub's degree.  The
-  replication overhead is ``2*d*b`` rows against ``d**2/2`` output rows, and
-  no task ever holds more than ``block`` neighbors of one node.
+  degree.  A node with at most ``block`` neighbors is paired up by a plain
+  equi-join on the shared neighbor (at most ``block**2`` rows per key, inside
+  generated code).  A node above ``block`` is split into a ``b x b`` grid of
+  join cells (``b = ceil(d / block)``): each neighbor row is hashed to one
+  grid row on the left and one grid column on the right and replicated
+  across the other axis, so a cell emits at most about ``block**2`` rows
+  whatever the hub's degree.  The replication overhead is ``2*d*b`` rows
+  against ``d**2/2`` output rows, and no task ever pairs more than ``block``
+  neighbors of one node with each other.
 """
 
 from __future__ import annotations
@@ -90,37 +90,22 @@ def with_degrees(adjacency: DataFrame, degrees: DataFrame | None = None) -> Data
     return adjacency.join(dst_deg, "dst").join(src_deg, "src")
 
 
-def _light_pairs(light: DataFrame, has_deg: bool) -> DataFrame:
+def _light_pairs(light: DataFrame, has_deg: bool, has_via_deg: bool) -> DataFrame:
     """Two-hop rows of nodes with at most ``block`` neighbors.
 
-    The neighbors of each such node are gathered into one sorted array
-    (bounded by ``block``), and every pair is emitted once by pairing each
-    element with the elements after it: exactly ``d*(d-1)/2`` rows, no join
-    and no ``u < v`` filter over ``d**2`` rows.
+    A plain equi-join on the shared neighbor: every key holds at most
+    ``block`` rows per side, so no task pairs more than ``block**2`` rows
+    for one node, and the join stays inside whole-stage generated code.
     """
-    fields = [F.col("dst").alias("n")]
-    if has_deg:
-        fields.append(F.col("dst_degree").alias("d"))
-    grouped = light.groupBy(F.col("src").alias("via")).agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("nb")
-    )
-    first = grouped.select(
-        "via",
-        F.size("nb").cast("bigint").alias("via_degree"),
-        "nb",
-        F.posexplode("nb").alias("i", "left"),
-    )
-    rest = F.slice("nb", F.col("i") + 2, F.size("nb") - F.col("i") - 1)
-    paired = first.select("via", "via_degree", "left", F.explode(rest).alias("right"))
-    cols = [
-        F.col("left.n").alias("u"),
-        F.col("right.n").alias("v"),
-        "via",
-        "via_degree",
-    ]
-    if has_deg:
-        cols += [F.col("left.d").alias("u_degree"), F.col("right.d").alias("v_degree")]
-    return paired.select(*cols)
+    extra_l = [F.col("dst_degree").alias("u_degree")] if has_deg else []
+    extra_r = [F.col("dst_degree").alias("v_degree")] if has_deg else []
+    via_deg = [F.col("src_degree").alias("via_degree")] if has_via_deg else []
+    left = light.select(F.col("src").alias("via"), F.col("dst").alias("u"), *via_deg, *extra_l)
+    right = light.select(F.col("src").alias("via"), F.col("dst").alias("v"), *extra_r)
+    joined = left.join(right, "via").where(F.col("u") < F.col("v"))
+    cols = ["u", "v", "via"] + (["via_degree"] if has_via_deg else [])
+    cols += ["u_degree", "v_degree"] if has_deg else []
+    return joined.select(*cols)
 
 
 def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
@@ -155,13 +140,12 @@ def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     return side("u", True), side("v", False)
 
 
-def _heavy_pairs(heavy: DataFrame, block: int, has_deg: bool) -> DataFrame:
+def _heavy_pairs(heavy: DataFrame, block: int, has_deg: bool, has_via_deg: bool) -> DataFrame:
     """Two-hop rows of nodes with more than ``block`` neighbors, via the grid join."""
     left, right = _grid_sides(heavy, block)
     joined = left.join(right.drop("via_degree"), ["via", "cell"]).where(F.col("u") < F.col("v"))
-    cols = ["u", "v", "via", "via_degree"]
-    if has_deg:
-        cols += ["u_degree", "v_degree"]
+    cols = ["u", "v", "via"] + (["via_degree"] if has_via_deg else [])
+    cols += ["u_degree", "v_degree"] if has_deg else []
     return joined.select(*cols)
 
 
@@ -170,18 +154,21 @@ def two_hop_pairs(
     *,
     block: int = DEFAULT_BLOCK,
     neighbor_degrees: bool = False,
+    via_degree: bool = False,
 ) -> DataFrame:
     """Every path ``u - via - v`` with ``u < v``: one row per shared neighbor.
 
-    Returns ``(u, v, via, via_degree)``, plus ``u_degree`` and ``v_degree``
-    when ``neighbor_degrees`` is set.  Linked pairs are included.  The number
-    of rows for a pair equals ``|N(u) & N(v)|``.
-
-    Nodes are routed by degree.  The table of heavy nodes (degree above
-    ``block``) holds at most ``2E / block`` rows and in practice a handful;
-    it is joined with a plain join, which adaptive execution turns into a
-    broadcast only when its measured size is small, and a shuffle join
-    otherwise.
+    Returns ``(u, v, via)``, plus ``via_degree`` when ``via_degree`` is set
+    and ``u_degree``/``v_degree`` when ``neighbor_degrees`` is set.  Linked
+    pairs are included.  The number of rows for a pair equals
+    ``|N(u) & N(v)|``.
+
+    Nodes are routed by degree.  Without ``via_degree`` only the table of
+    heavy nodes (degree above ``block``: at most ``2E / block`` rows, in
+    practice a handful) is joined to the adjacency, with a plain join that
+    adaptive execution turns into a broadcast when its measured size is
+    small and a shuffle join otherwise.  With ``via_degree`` every node's
+    degree is joined at the edge level.
     """
     if block < 1:
         raise ValueError("block must be positive")
@@ -194,9 +181,16 @@ def two_hop_pairs(
     heavy_nodes = deg.where(F.col("degree") > block).select(
         F.col("node").alias("src"), F.col("degree").alias("src_degree")
     )
-    tagged = adj.join(heavy_nodes, "src", "left")
-    light = tagged.where(F.col("src_degree").isNull()).drop("src_degree")
-    heavy = tagged.where(F.col("src_degree").isNotNull())
-    return _light_pairs(light, neighbor_degrees).unionByName(
-        _heavy_pairs(heavy, block, neighbor_degrees)
+    # The heavy rows come from an inner join with the heavy-node table, so
+    # when that table turns out empty adaptive execution drops the whole
+    # grid branch without reading the adjacency for it.
+    heavy = adj.join(heavy_nodes, "src")
+    if via_degree:
+        light = adj.join(
+            deg.select(F.col("node").alias("src"), F.col("degree").alias("src_degree")), "src"
+        ).where(F.col("src_degree") <= block)
+    else:
+        light = adj.join(heavy_nodes, "src", "left_anti")
+    return _light_pairs(light, neighbor_degrees, via_degree).unionByName(
+        _heavy_pairs(heavy, block, neighbor_degrees, via_degree)
     )

@@ -55,7 +55,7 @@ def pair_table(
     if unknown:
         raise ValueError(f"unknown neighbor weights: {sorted(unknown)}")
     adj = adjacency_from_canonical(canonical)
-    hops = two_hop_pairs(adj, block=block, neighbor_degrees=neighbor_degrees)
+    hops = two_hop_pairs(adj, block=block, neighbor_degrees=neighbor_degrees, via_degree=bool(weights))
 
     hop_cols = [F.col("u"), F.col("v"), F.lit(1).alias("hop"), F.lit(0).alias("linked")]
     hop_cols += [NEIGHBOR_WEIGHTS[w](F.col("via_degree")).alias(w) for w in weights]
