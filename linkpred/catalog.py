@@ -434,3 +434,8 @@ def katz_top(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 unlinked pairs by Katz index truncated to walks of length three (beta 0.05)."""
     scored = walks.truncated_katz(walks.walk_counts(_canonical(spark, folder)), 20)
     return ranking.top_links(scored, "katz", TOP).select("u", "v", "w2", "w3", "katz")
+
+
+def late_link_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to the 2022-01-01 common-neighbor top 20 once late rows about older papers arrive."""
+    return evaluation.late_row_changes(tables.link_feed(spark, folder), AS_OF, TOP)
