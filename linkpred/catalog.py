@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure, walks
 from linkpred.plans import classifier, evaluation, feed, predict, uploads
-from linkpred.plans.storage import new_folder
+from linkpred.plans.storage import materialize, new_folder
 from linkpred.sources import edge_lines as lines_io
 from linkpred.sources import tables
 from linkpred.streaming import candidates as increments
@@ -26,7 +26,8 @@ TOP = 20
 
 
 def _canonical(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.canonical_edges(tables.coauthor_edges(spark, folder))
+    """The feed's de-duplicated undirected edges, written once for all branches."""
+    return materialize(graph.canonical_edges(tables.coauthor_edges(spark, folder)))
 
 
 # --- core link prediction -------------------------------------------------
@@ -116,7 +117,7 @@ def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row size profile of the co-authorship graph and its workload."""
     edges = tables.coauthor_edges(spark, folder)
-    return profile.graph_summary(edges, graph.canonical_edges(edges))
+    return profile.graph_summary(edges, materialize(graph.canonical_edges(edges)))
 
 
 def two_hop_fanout_by_node(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,7 @@ def two_hop_fanout_by_node(spark: SparkSession, folder: str) -> DataFrame:
 def edge_lines_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size profile of the exported edge-list graph."""
     edges = lines_io.parse_edge_lines(tables.edge_lines(spark, folder))
-    summary = profile.graph_summary(edges, graph.canonical_edges(edges), rows_name="lines")
+    summary = profile.graph_summary(edges, materialize(graph.canonical_edges(edges)), rows_name="lines")
     return summary.select("lines", "nodes", "edges", "self_loops", "max_degree", "two_hop", "candidates")
 
 

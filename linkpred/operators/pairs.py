@@ -94,14 +94,35 @@ def _pair_stats(canonical: DataFrame, *, unlinked_only: bool, **kw) -> DataFrame
     return table
 
 
-def common_neighbor_counts(canonical: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(u, v, common)`` for every pair ``u < v`` with a shared neighbor, linked or not."""
-    return _pair_stats(canonical, unlinked_only=False, block=block)
+def as_canonical(graph_edges: DataFrame) -> DataFrame:
+    """Canonical edges ``(a, b)`` from either canonical edges or a symmetric adjacency.
 
+    An adjacency ``(src, dst)`` as built by ``undirected_edges`` holds every
+    edge in both directions, so keeping ``src <= dst`` gives each edge once.
+    """
+    if {"a", "b"} <= set(graph_edges.columns):
+        return graph_edges
+    if {"src", "dst"} <= set(graph_edges.columns):
+        return graph_edges.where(F.col("src") <= F.col("dst")).select(
+            F.col("src").alias("a"), F.col("dst").alias("b")
+        )
+    raise ValueError("expected canonical edges (a, b) or an adjacency (src, dst)")
+
+
+def common_neighbor_counts(graph_edges: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(u, v, common)`` for every pair ``u < v`` with a shared neighbor, linked or not.
+
+    Takes canonical edges or the symmetric adjacency.
+    """
+    return _pair_stats(as_canonical(graph_edges), unlinked_only=False, block=block)
 
-def unlinked_candidates(canonical: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """``(u, v, common)`` for every pair that shares a neighbor but is not an edge."""
-    return _pair_stats(canonical, unlinked_only=True, block=block)
+
+def unlinked_candidates(graph_edges: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``(u, v, common)`` for every pair that shares a neighbor but is not an edge.
+
+    Takes canonical edges or the symmetric adjacency.
+    """
+    return _pair_stats(as_canonical(graph_edges), unlinked_only=True, block=block)
 
 
 def candidate_scores(
@@ -117,7 +138,7 @@ def candidate_scores(
     ``1/ln|N(z)|`` and ``resource_allocation`` adds ``1/|N(z)|``.
     """
     return _pair_stats(
-        canonical, unlinked_only=True, weights=weights, neighbor_degrees=degrees, block=block
+        as_canonical(canonical), unlinked_only=True, weights=weights, neighbor_degrees=degrees, block=block
     )
 
 
@@ -127,8 +148,23 @@ def drop_existing_links(pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
     return pairs.join(links, ["u", "v"], "left_anti")
 
 
-def neighborhood_union_sizes(scored: DataFrame) -> DataFrame:
-    """Add ``union_size = deg_u + deg_v - common`` (exact, loops included)."""
+def neighborhood_union_sizes(scored: DataFrame, adjacency: DataFrame | None = None) -> DataFrame:
+    """Add ``union_size = deg_u + deg_v - common`` (exact, loops included).
+
+    Uses the ``deg_u``/``deg_v`` columns that ``candidate_scores`` carries.
+    Given an ``adjacency`` instead, the degrees are joined to the pairs from
+    it; that costs two joins at the pair level, so the pipeline functions
+    use the carried degrees.
+    """
+    if adjacency is not None:
+        from linkpred.operators.graph import node_degrees
+
+        deg = node_degrees(adjacency)
+        scored = (
+            scored.drop("deg_u", "deg_v")
+            .join(deg.select(F.col("node").alias("u"), F.col("degree").alias("deg_u")), "u")
+            .join(deg.select(F.col("node").alias("v"), F.col("degree").alias("deg_v")), "v")
+        )
     return scored.withColumn(
         "union_size", (F.col("deg_u") + F.col("deg_v") - F.col("common")).cast("bigint")
     )

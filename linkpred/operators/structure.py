@@ -115,22 +115,35 @@ def _normalise(pq: DataFrame) -> DataFrame:
     )
 
 
+def _is_stars(e: DataFrame) -> bool:
+    """True when every component is a star around its smallest id.
+
+    That holds when no node is both a smaller end and a larger end of some
+    edges, and every larger end has exactly one edge: one aggregation by
+    node instead of comparing whole edge sets between rounds.
+    """
+    ends = e.select(F.col("a").alias("node"), F.lit(1).alias("low"), F.lit(0).alias("high")).unionByName(
+        e.select(F.col("b").alias("node"), F.lit(0).alias("low"), F.lit(1).alias("high"))
+    )
+    per_node = ends.groupBy("node").agg(F.max("low").alias("low"), F.sum("high").alias("high"))
+    bad = per_node.where(((F.col("low") == 1) & (F.col("high") > 0)) | (F.col("high") > 1))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest id connected to the node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     shrink every component into a star around its smallest id in
     ``O(log^2 n)`` rounds.  Every round's edges are checkpointed; the loop
-    stops when a round changes no edge.
+    stops as soon as every component is such a star.
     """
     nodes = canonical.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     e = simple_edges(canonical).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_stars(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every edge joins a node to its component's smallest id.

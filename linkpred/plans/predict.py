@@ -1,7 +1,9 @@
 """Whole link-prediction jobs: edges in, ranked unlinked pairs out.
 
-Each job is one lazy plan.  Nothing is collected: the caller decides whether
-to show, write or further transform the ranked DataFrame.
+Each job first writes the de-duplicated edge set to the shared checkpoint
+folder (one scan of the source, lineage cut there) and then returns a lazy
+plan over it.  Nothing is collected: the caller decides whether to show,
+write or further transform the ranked DataFrame.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from linkpred.operators.pairs import (
     unlinked_candidates,
 )
 from linkpred.operators.ranking import top_links, with_rank
+from linkpred.plans.storage import materialize
 
 # How each ranked job's score is spelled in result lines.
 SCORE_KINDS = {"common": "count", "jaccard": "ratio"}
@@ -35,7 +38,7 @@ def predict_by_common_neighbors(
     edges: DataFrame, limit: int, *, src: str = "src", dst: str = "dst", block: int = DEFAULT_BLOCK
 ) -> DataFrame:
     """The ``limit`` unlinked pairs with most shared neighbors: ``(u, v, common)``."""
-    candidates = unlinked_candidates(canonical_edges(edges, src, dst), block=block)
+    candidates = unlinked_candidates(materialize(canonical_edges(edges, src, dst)), block=block)
     return top_links(candidates, "common", limit)
 
 
@@ -43,7 +46,7 @@ def predict_by_jaccard(
     edges: DataFrame, limit: int, *, src: str = "src", dst: str = "dst", block: int = DEFAULT_BLOCK
 ) -> DataFrame:
     """The ``limit`` unlinked pairs with the highest Jaccard coefficient: ``(u, v, jaccard)``."""
-    scored = jaccard_candidates(canonical_edges(edges, src, dst), block=block)
+    scored = jaccard_candidates(materialize(canonical_edges(edges, src, dst)), block=block)
     return top_links(scored, "jaccard", limit).select("u", "v", "jaccard")
 
 

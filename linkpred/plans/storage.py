@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,3 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for the de-duplicated edge set that every later branch of a job
+    reads (both sides of the two-hop join, degrees, link markers): the
+    source is scanned and parsed once instead of once per branch, and the
+    lineage is cut, so a lost executor is recovered from the written files.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -109,3 +109,15 @@ def test_exact_ratio_threshold(spark, edges):
     got = top_with_ties(scored, "jaccard", 2, exact_ratio=("common", "union_size")).collect()
     assert len(got) == 6
     assert all(Fraction(r.common, r.union_size) == 1 for r in got)
+
+
+def test_operators_chain_from_the_adjacency(spark, edges):
+    """The step-by-step operators compose into the same Jaccard scores."""
+    rows, expected = GRAPHS["basic"]
+    adj = graph.undirected_edges(edges(rows))
+    counts = pairs.common_neighbor_counts(adj)
+    cands = pairs.drop_existing_links(counts, adj)
+    sized = pairs.neighborhood_union_sizes(cands, adj)
+    scored = pairs.jaccard_scores(sized)
+    got = sorted((r.u, r.v, r.common, r.union_size) for r in scored.collect())
+    assert got == sorted(expected)
