@@ -189,3 +189,56 @@ def with_similarity_scores(scored: DataFrame) -> DataFrame:
         .withColumn("hub_promoted", c / F.least(du, dv))
         .withColumn("preferential_attachment", (F.col("deg_u") * F.col("deg_v")).cast("bigint"))
     )
+
+
+def _restricted_candidates(canonical: DataFrame, degrees: DataFrame, min_degree: int, block: int) -> DataFrame:
+    """Candidates among nodes of degree ``>= min_degree``, with exact counts.
+
+    Only adjacency entries ``(via, x)`` whose end ``x`` has that degree are
+    kept; every entry of such a pair survives, so its shared-neighbor count
+    is exact, while pairs with a low-degree end are never generated.
+    """
+    adj = adjacency_from_canonical(canonical)
+    strong = degrees.where(F.col("degree") >= min_degree).select(F.col("node").alias("dst"))
+    kept = adj.join(strong, "dst", "left_semi")
+    hops = two_hop_pairs(kept, block=block).select("u", "v", F.lit(1).alias("hop"), F.lit(0).alias("linked"))
+    marks = canonical.where(F.col("a") < F.col("b")).select(
+        F.col("a").alias("u"), F.col("b").alias("v"), F.lit(0).alias("hop"), F.lit(1).alias("linked")
+    )
+    grouped = hops.unionByName(marks).groupBy("u", "v").agg(
+        F.sum("hop").cast("bigint").alias("common"), F.max("linked").alias("linked")
+    )
+    return grouped.where((F.col("linked") == 0) & (F.col("common") > 0)).drop("linked")
+
+
+def top_candidates_by_common(
+    canonical: DataFrame, limit: int, *, probe_nodes: int = 1024, block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """The exact ``limit`` best candidates by shared-neighbor count, with pruning.
+
+    A pair can share at most ``min(deg u, deg v)`` neighbors.  A probe ranks
+    the candidates among the ``probe_nodes`` highest-degree nodes; its
+    ``limit``-th count ``L`` is a lower bound on the true ``limit``-th count,
+    so every pair of the true answer has both degrees ``>= L``, and the final
+    ranking only generates pairs between such nodes.  On skewed graphs, where
+    the best pairs sit among the hubs, that drops the bulk of the two-hop
+    rows; when the probe finds fewer than ``limit`` candidates nothing is
+    pruned.  Two small driver-side values (a degree and a count) steer it.
+    """
+    from linkpred.operators.graph import node_degrees
+    from linkpred.operators.ranking import top_links
+
+    if limit == 0:
+        return top_links(unlinked_candidates(canonical, block=block), "common", 0)
+    adj = adjacency_from_canonical(canonical)
+    degrees = node_degrees(adj)
+    top_degrees = degrees.orderBy(F.col("degree").desc()).limit(probe_nodes)
+    probe_degree = top_degrees.agg(F.min("degree")).first()[0]
+    if probe_degree is None:
+        return top_links(unlinked_candidates(canonical, block=block), "common", limit)
+    probe = top_links(_restricted_candidates(canonical, degrees, probe_degree, block), "common", limit)
+    found = probe.agg(F.count(F.lit(1)), F.min("common")).first()
+    bound = found[1] if found[0] >= limit else 1
+    if bound <= 1:
+        return top_links(unlinked_candidates(canonical, block=block), "common", limit)
+    return top_links(_restricted_candidates(canonical, degrees, bound, block), "common", limit)

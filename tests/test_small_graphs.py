@@ -121,3 +121,15 @@ def test_operators_chain_from_the_adjacency(spark, edges):
     scored = pairs.jaccard_scores(sized)
     got = sorted((r.u, r.v, r.common, r.union_size) for r in scored.collect())
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("name", sorted(GRAPHS))
+@pytest.mark.parametrize("limit", [0, 1, 2, 20])
+def test_pruned_top_equals_full_top(spark, edges, name, limit):
+    """The degree-bound pruning returns exactly the unpruned ranking."""
+    from linkpred.operators.ranking import top_links
+
+    canonical = graph.canonical_edges(edges(GRAPHS[name][0]))
+    full = top_links(pairs.unlinked_candidates(canonical), "common", limit).collect()
+    pruned = pairs.top_candidates_by_common(canonical, limit, probe_nodes=3).collect()
+    assert [tuple(r) for r in pruned] == [tuple(r) for r in full]
