@@ -8,7 +8,7 @@ the same degree-routed two-hop operator as the link scores, so even a hub's
 wedges are spread over bounded join cells.
 
 Components and core numbers are iterative.  Each round is one distributed
-job; the loop on the driver only counts changed rows.  Every round's result
+job; the loop on the driver only reads one convergence flag per round.  Every round's result
 is checkpointed to the session's shared checkpoint folder, which cuts the
 lineage (plans stay small) and lets a lost executor be replaced without
 recomputing earlier rounds.
