@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure, walks
@@ -440,3 +440,11 @@ def katz_top(spark: SparkSession, folder: str) -> DataFrame:
 def late_link_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Changes to the 2022-01-01 common-neighbor top 20 once late rows about older papers arrive."""
     return evaluation.late_row_changes(tables.link_feed(spark, folder), AS_OF, TOP)
+
+
+def rooted_pagerank_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author, the 10 best unlinked suggestions by a three-step random walk with restart."""
+    scores = walks.rooted_walk_scores(_canonical(spark, folder), restart=0.15)
+    w = Window.partitionBy("node").orderBy(F.col("score").desc(), F.col("suggestion").asc())
+    ranked = scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 10)
+    return ranked.select("node", "rank", "suggestion", "score")
