@@ -21,6 +21,10 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that words consist of: anything but white space, or letters only (of any script).
+NOT_SPACE = ~_SPACE
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -94,13 +98,15 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 class Words:
     """Every word of a text column: hashes, byte spans, and the words of each text.
 
-    ``at[i]:at[i + 1]`` are the words of text ``i``.
+    ``at[i]:at[i + 1]`` are the words of text ``i``.  ``inside`` has the bytes
+    that words consist of, and ``stem`` bytes of a word at most count.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, inside: np.ndarray = NOT_SPACE, stem: int | None = None):
         data, texts = text_bytes(column)
+        self.text_starts = texts[:-1]
         self.data = _LOWER[data]
-        inside = ~_SPACE[data]
+        inside = inside[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[texts] = True
         before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
@@ -108,7 +114,8 @@ class Words:
         self.starts = np.flatnonzero(inside & (~before | edge[:-1]))
         self.ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         self.at = np.searchsorted(self.starts, texts)
-        self.hashes = span_hashes(self.data, self.starts, self.ends)
+        ends = self.ends if stem is None else np.minimum(self.ends, self.starts + stem)
+        self.hashes = span_hashes(self.data, self.starts, ends)
 
     def text_index(self) -> np.ndarray:
         """For each word, the number of its text."""

@@ -5,10 +5,9 @@ of distinct word shingles.  Every link is found:
 
 1. Documents with equal sets are one class; only its smallest id goes on.
 2. Sets that link differ in few shingles.  Cutting the hash range into more
-   parts than that makes them agree on a whole part, so documents of similar
-   size are brought together by (size band, part, content of the part).
-   Chance agreement on a part's eight to ten shingles is rare, also when many
-   documents share a passage.
+   parts than that makes them agree on some whole parts, so documents of similar
+   size are brought together by (size band, part, content of the part).  Each
+   leaves out its smallest parts, on which texts might agree by chance.
 3. The resulting groups are compared in tiles of bounded size: a hashed bitmap
    of each set bounds the overlap from above by bit counts, and pairs that
    pass have their sorted arrays intersected exactly.  A tile returns a
@@ -30,11 +29,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpred.llm.arrays import Words, mix, offsets_of, shingles, slices
+from linkpred.llm.sizes import small_side
 from linkpred.operators.structure import connected_components
 from linkpred.plans.storage import materialize
 
-#: A part with so few shingles may agree by chance.
-WEAK = 2
 #: Groups of candidates are cut into blocks of about TILE documents, or into at
 #: most BLOCKS blocks while these stay under WIDEST documents.
 TILE, BLOCKS, WIDEST = 128, 32, 16_384
@@ -71,9 +69,11 @@ class Bands:
 def part_keys(members: np.ndarray, bands: Bands) -> np.ndarray:
     """Keys of which any linked but different set of similar size has one too.
 
-    ``members`` are sorted distinct hashes.  With ``spare`` parts more than two
-    linked sets can differ in, over ``spare`` parts agree; as long as no more
-    than ``spare`` parts are weak, the weak ones can be left out.
+    ``members`` are sorted distinct hashes.  There are ``spare`` more parts than
+    it takes for two linked sets to agree on one, so they agree on ``spare + 1``
+    at least.  Each set leaves out its ``spare`` smallest parts.  Of the agreed
+    parts the largest is never left out by either set: before it, all others
+    would have to go.
     """
     out = []
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members), dtype=np.uint64)])
@@ -81,14 +81,13 @@ def part_keys(members: np.ndarray, bands: Bands) -> np.ndarray:
         most = bands.differences(bands.upper[band])
         if not most:
             continue
-        spare = 1 + most // 16
+        spare = 1 + most // 4
         parts = most + 1 + spare
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         at = np.concatenate([[0], np.searchsorted(members, cuts), [len(members)]])
         content = running[at[1:]] - running[at[:-1]]
         key = mix(content ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        weak = np.diff(at) <= WEAK
-        out.append(key[~weak] if weak.sum() <= spare else key)
+        out.append(key[np.argsort(np.diff(at), kind="stable")[spare:]])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -213,7 +212,7 @@ def link_components(
         filled.select("id", "digest").join(classes, "digest").where(F.col("id") != F.col("first")).select("id", "first")
     )
     # Documents that agree on a part point at the first of them.
-    parts = filled.join(copies, "id", "left_anti").select("id", F.explode("keys").alias("key"))
+    parts = filled.join(small_side(copies), "id", "left_anti").select("id", F.explode("keys").alias("key"))
     first = F.min("id").over(Window.partitionBy("key"))
     near = parts.select("id", first.alias("first")).where(F.col("id") != F.col("first")).distinct()
     groups = materialize(
@@ -221,7 +220,8 @@ def link_components(
         .select(F.col("node").alias("id"), F.col("component").alias("group"))
     )
     members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    links = _verified(docs.join(groups.join(members, "group"), "id"), size, percent)
+    groups = materialize(groups.join(members, "group"))
+    links = _verified(docs.join(small_side(groups), "id"), size, percent)
     pairs = links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
     components = connected_components(pairs)
     return sets.select("id", "n_shingles").join(

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpred.llm import licenses, ngram_join, token_files, trie_bpe, warc
+from linkpred.llm import (
+    decontamination,
+    inner_product,
+    language_id,
+    licenses,
+    maxent_lm,
+    ngram_join,
+    token_files,
+    toxicity,
+    trie_bpe,
+    warc,
+)
 from linkpred.plans.storage import new_folder
 from linkpred.sources.tables import read_table
 
@@ -17,6 +28,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def fold(folds: int) -> Column:
+    """A fixed, even division of documents into ``folds`` parts, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
     docs = read_table(spark, folder, "documents")
@@ -54,3 +70,48 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"), "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones outside fold 0 of 5."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.learn(
+        toxicity.with_labels(docs.where(fold(5) != 0), labels, "doc_id", "text", "toxic"), "text", "label"
+    )
+    found = toxicity.find_toxic_passages(docs, "doc_id", "text", model).withColumnRenamed("id", "doc_id")
+    return found.select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from those outside fold 1 of 3."""
+    docs = read_table(spark, folder, "documents")
+    net = language_id.learn(docs.where(fold(3) != 1), F.col("text"), F.col("lang"), F.col("doc_id"))
+    found = language_id.identify(docs, "doc_id", "text", net).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its similarity and place."""
+    docs, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = decontamination.find_benchmark_items(docs, "doc_id", "text", benchmark, "item_id", "text")
+    return found.withColumnRenamed("id", "doc_id").withColumnRenamed("item", "item_id")
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding, the five others with the largest inner product, in steps of 1/256."""
+    table = read_table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table.where(finite).select("vec_id", steps.alias("steps"))
+    return inner_product.top_products(vectors, "vec_id", "steps", F.col("vec_id") % 50 == 0)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a language model learnt outside fold 0 of 10."""
+    docs = read_table(spark, folder, "documents")
+    scores = maxent_lm.score_texts(docs, "doc_id", "text", docs.where(fold(10) != 0)).withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

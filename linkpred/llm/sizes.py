@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkpred.plans.storage import materialize
+
 #: Rows of a few numbers each that are sent to every executor at most.
 BROADCAST_ROWS = 1_000_000
 
@@ -12,3 +14,9 @@ BROADCAST_ROWS = 1_000_000
 def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark an already written table for broadcast if it is small enough; else leave the join to Spark."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def without(docs: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id isn't in the one-column table ``ids``, which is written first."""
+    gone = materialize(ids.toDF(id_column).distinct())
+    return docs.join(small_side(gone), id_column, "left_anti").select(docs.columns)
