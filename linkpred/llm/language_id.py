@@ -7,8 +7,8 @@ Thousands of stretches advance together, one byte a step, as numpy arrays with
 a column for each.
 
 The network is trained by backpropagation through time on a bounded sample of
-labelled documents: ``SAMPLE`` rows at most, of which ``SAMPLE_BYTES`` from a
-random place each.
+labelled documents: about ``SAMPLE`` rows, of which ``SAMPLE_BYTES`` characters
+from a random place each.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkpred.llm.arrays import offsets_of, slices, text_bytes
+from linkpred.llm.sizes import even_sample
 
 STRETCH, HIDDEN = 64, 6
 SAMPLE, SAMPLE_BYTES = 4_000, 256
@@ -190,19 +191,12 @@ def predict(net: Network, column: pa.Array) -> tuple[list[str], np.ndarray]:
 
 
 def learn(docs: DataFrame, text: Column, language: Column, key: Column) -> Network:
-    """Train on a sample of the rows that have a text and a language.
-
-    ``key`` identifies a row; the sample is those with the smallest hashes of
-    it, so it is the same at each run.
-    """
-    part = F.substring(text, (F.pmod(F.hash(key), F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(1))) + 1).cast("int"), F.lit(SAMPLE_BYTES))
-    rows = (
-        docs.where(text.isNotNull() & (F.length(text) > 0) & language.isNotNull())
-        .select(F.xxhash64(key).alias("order"), part.alias("text"), language.alias("language"))
-        .orderBy("order", "text", "language")
-        .limit(SAMPLE)
-        .collect()
-    )
+    """Train on an even sample by ``key`` of the rows that have a text and a language."""
+    span = F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(1))
+    part = F.substring(text, (F.pmod(F.hash(key), span) + 1).cast("int"), F.lit(SAMPLE_BYTES))
+    labelled = docs.where(text.isNotNull() & (F.length(text) > 0) & language.isNotNull())
+    sample = even_sample(labelled, key, SAMPLE).select(F.xxhash64(key).alias("order"), part.alias("text"), language.alias("language"))
+    rows = sorted(sample.collect())
     return train([r.text.encode() for r in rows], [r.language for r in rows])
 
 
