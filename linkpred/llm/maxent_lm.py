@@ -12,7 +12,7 @@ Counts are taken over the whole training text.  They give the first weights, so
 training starts from plain word frequencies.  In each of ``ROUNDS`` rounds,
 ``TASKS`` tasks follow the gradient over their parts of the sample from the
 same weights, and the mean of their changes is applied.  The sample is bounded:
-``SAMPLE`` training documents, of which ``SAMPLE_BYTES`` each.
+about ``SAMPLE`` training documents, of which ``SAMPLE_BYTES`` characters each.
 
 Counts of the most frequent words, ``HEAD`` at most, are sent to every task.
 Those of the rest are joined to the documents that use them, at any number.
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpred.llm.arrays import Words, offsets_of, slices
+from linkpred.llm.sizes import even_sample
 from linkpred.plans.storage import materialize, new_folder
 
 WORDS, CLASS, ROWS, INNER_ROWS = 512, 16, 8_192, 2_048
@@ -173,13 +174,9 @@ def _start(counts: DataFrame) -> tuple[Model, int]:
 
 
 def _train(model: Model, docs: DataFrame) -> None:
-    """Fit the weights to the sample of ``(id, text)`` rows with the smallest hashes of their ids."""
-    sample = materialize(
-        docs.select(F.xxhash64("id").alias("order"), F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-        .orderBy("order", "text")
-        .limit(SAMPLE)
-        .repartition(TASKS, "order")
-    )
+    """Fit the weights to an even sample of ``(id, text)`` rows."""
+    sample = even_sample(docs, F.col("id"), SAMPLE).select("id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+    sample = materialize(sample.repartition(TASKS, "id").sortWithinPartitions("id"))
     spark = docs.sparkSession
     for _ in range(ROUNDS):
         sent = spark.sparkContext.broadcast(model)
