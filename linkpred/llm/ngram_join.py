@@ -8,10 +8,11 @@ of distinct word shingles.  Every link is found:
    parts than that makes them agree on some whole parts, so documents of similar
    size are brought together by (size band, part, content of the part).  Each
    leaves out its smallest parts, on which texts might agree by chance.
-3. The resulting groups are compared in tiles of bounded size: a hashed bitmap
-   of each set bounds the overlap from above by bit counts, and pairs that
-   pass have their sorted arrays intersected exactly.  A tile returns a
-   spanning forest of its links, never all pairs.
+3. A hashed bitmap of each set bounds the overlap from above by bit counts.
+   Where it rules a link out, two documents of such a group stay apart.
+4. Documents that are still connected are compared in tiles of bounded size,
+   again by bit counts first, and then by intersecting their sorted arrays.
+   Tiles return a spanning forest of their links, never all pairs.
 
 Nulls and texts without words have an empty set and link with nothing.  Rows
 that repeat an id are taken as copies of one document: the first by text
@@ -36,8 +37,10 @@ from linkpred.plans.storage import materialize
 #: Groups of candidates are cut into blocks of about TILE documents, or into at
 #: most BLOCKS blocks while these stay under WIDEST documents.
 TILE, BLOCKS, WIDEST = 128, 32, 16_384
+#: Larger groups that agree on a part go to the tiles as they are.
+COUNTED = 8_192
 
-_SET_SCHEMA = "id bigint, n_shingles bigint, digest binary, keys array<bigint>"
+_SET_SCHEMA = "id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits binary"
 
 
 class Bands:
@@ -91,6 +94,22 @@ def part_keys(members: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def bitmap(members: np.ndarray, width: int) -> np.ndarray:
+    """For each of ``width`` hash values, whether an odd number of members has it, as packed bits."""
+    return np.packbits(np.bincount((members & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1)
+
+
+def bitmap_width(size: int) -> int:
+    return 1 << int(np.clip(2 * size, 256, 65_536) - 1).bit_length()
+
+
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """A bitmap brought to a smaller width."""
+    while len(bits) * 8 > width:
+        bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+    return bits
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     for batch in slices(batches, "text"):
         found, at = shingles(Words(batch.column("text")), size)
@@ -106,7 +125,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per ``(id, text)`` row: set size, a digest of the set and its part keys."""
+    """Per ``(id, text)`` row: set size, a digest of the set, its part keys and its bitmap."""
 
     def run(batches):
         bands = Bands(percent)
@@ -117,30 +136,22 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     _lists([part_keys(s, bands) for s in sets]),
+                    pa.array([bitmap(s, bitmap_width(len(s))).tobytes() for s in sets], pa.binary()),
                 ],
-                ["id", "n_shingles", "digest", "keys"],
+                ["id", "n_shingles", "digest", "keys", "bits"],
             )
 
     return docs.mapInArrow(run, _SET_SCHEMA)
 
 
-def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the smallest position that it reaches by links within the tile.
+def connected(sizes: np.ndarray, bits: np.ndarray, percent: int, linked=None) -> np.ndarray:
+    """For each set, the smallest position that it reaches by links; sets are ordered by size.
 
-    ``sets`` are sorted distinct hashes, ordered by size.
+    Bit counts rule out pairs; ``linked(i, others)`` tells which of the rest
+    are links, and without it all are taken for possible ones.
     """
-    sizes = np.array([len(s) for s in sets])
-    root = np.arange(len(sets))
-    if len(sets) < 2:
-        return root
-    width = 1 << int(np.clip(2 * sizes.max(), 256, 8192) - 1).bit_length()
-    bits = np.zeros((len(sets), width // 8), dtype=np.uint8)
-    for i, s in enumerate(sets):
-        flags = np.zeros(width, dtype=bool)
-        flags[(s & np.uint64(width - 1)).astype(np.int64)] = True
-        bits[i] = np.packbits(flags)
-    bits = bits.view(np.uint64)
-    for i in range(len(sets) - 1):
+    root, bits = np.arange(len(sizes)), bits.view(np.uint64)
+    for i in range(len(sizes) - 1):
         # Partners are at most 100 / percent times as large.
         end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
         near = np.arange(i + 1, end)
@@ -154,19 +165,60 @@ def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         for first in range(0, len(near), 64):
             some = near[first : first + 64]
             some = some[root[some] != root[i]]
-            if not len(some):
-                continue
-            joined = np.concatenate([sets[j] for j in some])
-            place = np.minimum(np.searchsorted(sets[i], joined), len(sets[i]) - 1)
-            at = offsets_of(sizes[some])[:-1]
-            both = np.add.reduceat((sets[i][place] == joined).astype(np.int64), at)
-            for j in some[(100 + percent) * both >= percent * (sizes[i] + sizes[some])]:
+            for j in some if linked is None or not len(some) else linked(i, some):
                 a, b = root[i], root[j]
                 if a != b:
                     root[root == max(a, b)] = min(a, b)
     return root
 
 
+def tile_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """``connected`` for sets given as sorted distinct hashes, exactly."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    width = bitmap_width(int(sizes.max()))
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        joined = np.concatenate([sets[j] for j in others])
+        place = np.minimum(np.searchsorted(sets[i], joined), len(sets[i]) - 1)
+        both = np.add.reduceat((sets[i][place] == joined).astype(np.int64), offsets_of(sizes[others])[:-1])
+        return others[(100 + percent) * both >= percent * (sizes[i] + sizes[others])]
+
+    return connected(sizes, np.stack([bitmap(s, width) for s in sets]), percent, linked)
+
+
+def _possible_links(percent: int):
+    """Per group of ``(key, id, n_shingles, bits)`` rows in order of key and size, pairs that span what bit counts leave."""
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        keys, ids, sizes = (table[c].to_numpy() for c in ("key", "id", "n_shingles"))
+        bits = [np.frombuffer(b, np.uint8) for b in table["bits"].to_pylist()]
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        a, b = [], []
+        for start, end in zip(cuts, cuts[1:]):
+            width = 8 * min(len(x) for x in bits[start:end])
+            root = connected(sizes[start:end], np.stack([folded(x, width) for x in bits[start:end]]), percent)
+            tied = np.flatnonzero(root != np.arange(end - start))
+            a.append(ids[start + root[tied]])
+            b.append(ids[start + tied])
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch])
+            # The last group may go on in the next batch.
+            keys = table["key"].to_numpy()
+            end = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if len(keys) and keys[0] != keys[-1] else 0
+            if end:
+                yield pairs(table.slice(0, end))
+            rest = table.slice(end)
+        if rest is not None and rest.num_rows:
+            yield pairs(rest)
+
+    return run
+
+
 def _verified(candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` among ``(id, text, group, members)`` rows that span each group's components."""
 
@@ -211,19 +263,24 @@ def link_components(
     copies = materialize(
         filled.select("id", "digest").join(classes, "digest").where(F.col("id") != F.col("first")).select("id", "first")
     )
-    # Documents that agree on a part point at the first of them.
+    # Documents that agree on a part, with the first of them and their number.
     parts = filled.join(small_side(copies), "id", "left_anti").select("id", F.explode("keys").alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    near = parts.select("id", first.alias("first")).where(F.col("id") != F.col("first")).distinct()
+    same = Window.partitionBy("key")
+    agreed = parts.select("id", "key", F.min("id").over(same).alias("first"), F.count(F.lit(1)).over(same).alias("n"))
+    agreed = materialize(agreed.where(F.col("n") > 1))
+    counted = agreed.where(F.col("n") <= COUNTED).select("id", "key").join(sets.select("id", "n_shingles", "bits"), "id")
+    ordered = counted.repartition("key").sortWithinPartitions("key", "n_shingles", "id")
+    possible = ordered.select("key", "id", "n_shingles", "bits").mapInArrow(_possible_links(percent), "a bigint, b bigint")
+    larger = agreed.where((F.col("n") > COUNTED) & (F.col("id") != F.col("first")))
+    near = materialize(possible.unionByName(larger.select(F.col("first").alias("a"), F.col("id").alias("b"))).distinct())
     groups = materialize(
-        connected_components(near.select(F.col("first").alias("a"), F.col("id").alias("b")))
-        .select(F.col("node").alias("id"), F.col("component").alias("group"))
+        connected_components(near).select(F.col("node").alias("id"), F.col("component").alias("group"))
     )
     members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     groups = materialize(groups.join(members, "group"))
     links = _verified(docs.join(small_side(groups), "id"), size, percent)
     pairs = links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    components = connected_components(pairs)
+    components = connected_components(materialize(pairs.distinct()))
     return sets.select("id", "n_shingles").join(
         components.select(F.col("node").alias("id"), "component"), "id", "left"
     ).select("id", "n_shingles", F.coalesce("component", "id").alias("component"))
