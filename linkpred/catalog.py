@@ -126,7 +126,7 @@ def two_hop_fanout_by_node(spark: SparkSession, folder: str) -> DataFrame:
     fan = profile.fanout(graph.node_degrees(adj))
     total = fan.agg(F.sum("fanout").cast("double")).scalar()
     top = fan.orderBy(F.col("fanout").desc(), F.col("node").asc()).limit(100)
-    return top.select("node", "degree", "fanout", (F.col("fanout") / total).alias("share"))
+    return top.select("node", "degree", "fanout", F.try_divide(F.col("fanout"), total).alias("share"))
 
 
 def edge_lines_graph_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def triangle_estimate(canonical: DataFrame, *, sample: int = 200_000, seed: int
     adj = adjacency_from_canonical(simple)
     d = F.col("degree")
     wedges = node_degrees(adj).agg(F.sum(d * (d - 1) / 2).alias("w"))
-    q = F.least(F.lit(1.0), F.lit(float(sample)) / wedges.scalar())
+    q = F.coalesce(F.least(F.lit(1.0), F.try_divide(F.lit(float(sample)), wedges.scalar())), F.lit(1.0))
     # Keep each neighbor entry (node, neighbor) with probability sqrt(q),
     # decided by a seeded hash so reruns with a seed are repeatable.
     unit = (F.abs(F.xxhash64("src", "dst", F.lit(seed))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
@@ -138,10 +138,10 @@ def auc_of_common(candidates: DataFrame, positives: DataFrame) -> DataFrame:
     below = Window.orderBy("common").rowsBetween(Window.unboundedPreceding, -1)
     scored = hist.withColumn("n_below", F.coalesce(F.sum("n").over(below), F.lit(0)))
     return scored.agg(
-        F.sum("p").cast("bigint").alias("positives"),
-        F.sum("n").cast("bigint").alias("negatives"),
-        (
-            F.sum(F.col("p") * (F.col("n_below") + F.col("n") / 2.0))
-            / (F.sum("p").cast("double") * F.sum("n").cast("double"))
+        F.coalesce(F.sum("p"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("negatives"),
+        F.try_divide(
+            F.sum(F.col("p") * (F.col("n_below") + F.col("n") / 2.0)),
+            F.sum("p").cast("double") * F.sum("n").cast("double"),
         ).alias("auc_estimate"),
     )

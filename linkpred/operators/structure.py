@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from linkpred.operators.graph import DEFAULT_BLOCK, two_hop_pairs
 
-MAX_ROUNDS = 200
-
 
 def simple_edges(canonical: DataFrame) -> DataFrame:
     """Canonical edges without self-loops: ``(a, b)`` with ``a < b``."""
@@ -130,7 +128,7 @@ def _is_stars(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(canonical: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest id connected to the node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
@@ -140,12 +138,10 @@ def connected_components(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS)
     """
     nodes = canonical.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     e = simple_edges(canonical).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         if _is_stars(e):
             break
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: every edge joins a node to its component's smallest id.
     pointers = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
     return nodes.join(pointers, "node", "left").select(
@@ -169,7 +165,7 @@ def component_sizes(canonical: DataFrame, components: DataFrame) -> DataFrame:
 # --- core numbers --------------------------------------------------------------
 
 
-def core_numbers(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def core_numbers(canonical: DataFrame) -> DataFrame:
     """``(node, core)``: the largest ``k`` whose k-core holds the node.
 
     Distributed h-index iteration (Montresor et al., 2013): every node starts
@@ -184,7 +180,7 @@ def core_numbers(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> DataF
         simple.select(F.col("b").alias("x"), F.col("a").alias("y"))
     ).checkpoint()
     est = sym.groupBy("x").agg(F.count(F.lit(1)).alias("core")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = sym.join(est.select(F.col("x").alias("y"), F.col("core").alias("c")), "y")
         capped = nbr.join(est, "x").select("x", F.least("c", "core").alias("value"))
         hist = capped.groupBy("x", "value").agg(F.count(F.lit(1)).alias("n"))
@@ -203,6 +199,4 @@ def core_numbers(canonical: DataFrame, *, max_rounds: int = MAX_ROUNDS) -> DataF
         est = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"core numbers did not converge in {max_rounds} rounds")
     return est.select(F.col("x").alias("node"), "core")

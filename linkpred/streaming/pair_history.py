@@ -6,9 +6,9 @@ Layout under one folder::
                         first load time of the rows loaded on UTC day batch_id
     papers/<segment>    distinct (a, b, paper_id, batch_id)
 
-A segment holds the days applied by one call and is named by its first and
-last day, so re-applying the same days replaces the same segment and
-changes nothing, and a redelivered copy (equal in every column, so loaded the same
+A segment holds the days applied by one call.  Only segments recorded as
+complete, after all their parts, are read, so a call stopped between two writes
+is simply repeated.  A redelivered copy (equal in every column, so loaded the same
 day) collapses by ``link_id`` inside its batch.  The stored pair table is
 the merge of all applied days: sums for counts, min/max for times and a
 distinct count over the paper partitions, which keeps ``papers`` exact even
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkpred.streaming.candidates import day_number, segment_name
+from linkpred.streaming.candidates import day_number, last_batch, read_segments, write_segment
 
 BATCH = "batch_id"
 
@@ -48,26 +48,9 @@ PAPER_SCHEMA = T.StructType(
 )
 
 
-def _path(store: str, part: str) -> str:
-    return f"{store.rstrip('/')}/{part}"
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def last_applied_day(spark: SparkSession, store: str) -> int | None:
     """The last load day applied (``yyyymmdd``), or ``None`` for an empty store."""
-    return _read(spark, _path(store, "pairs"), PAIR_SCHEMA).agg(F.max(BATCH)).first()[0]
-
-
-def _write(df: DataFrame, path: str, segment: str) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{segment}")
+    return last_batch(spark, store)
 
 
 def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day: int | None = None) -> int | None:
@@ -103,16 +86,15 @@ def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day:
     first, last_day = rows.agg(F.min(BATCH), F.max(BATCH)).first()
     if first is None:
         return last
-    segment = segment_name(first, last_day)
-    _write(per_day.select(*PAIR_SCHEMA.fieldNames()), _path(store, "pairs"), segment)
-    _write(papers.select(*PAPER_SCHEMA.fieldNames()), _path(store, "papers"), segment)
+    parts = {"pairs": per_day.select(*PAIR_SCHEMA.fieldNames()), "papers": papers.select(*PAPER_SCHEMA.fieldNames())}
+    write_segment(spark, store, first, last_day, parts)
     return last_applied_day(spark, store)
 
 
 def pair_table(spark: SparkSession, store: str) -> DataFrame:
     """The merged per-pair table over all applied days."""
-    pairs = _read(spark, _path(store, "pairs"), PAIR_SCHEMA)
-    papers = _read(spark, _path(store, "papers"), PAPER_SCHEMA)
+    pairs = read_segments(spark, store, "pairs", PAIR_SCHEMA)
+    papers = read_segments(spark, store, "papers", PAPER_SCHEMA)
     merged = pairs.groupBy("a", "b").agg(
         F.sum("links").cast("bigint").alias("links"),
         F.min("first_linked_at").alias("first_linked_at"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from linkpred.functions.utc import utc_day
 from linkpred.streaming.feed import read_batches, write_batch
 
 
@@ -160,7 +161,7 @@ def start_daily_link_counts(stream: DataFrame, counts_path: str, checkpoint: str
     dated = _resolved(stream).where(F.col("linked_at").isNotNull())
     unique = dated.withWatermark("linked_at", EVENT_LATENESS).dropDuplicatesWithinWatermark(["link_id"])
     daily = unique.groupBy(F.window("linked_at", "1 day")).agg(F.count(F.lit(1)).alias("links"))
-    out = daily.select(F.to_date(F.col("window.start")).alias("day"), "links")
+    out = daily.select(utc_day(F.col("window.start")).alias("day"), "links")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, counts_path, batch_id)
