@@ -85,7 +85,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` bytes of ``text``, or one longer text each."""
+    """The same rows in batches of about ``limit`` bytes of ``text``, or one longer text each.
+
+    After each batch, memory that Arrow holds in reserve goes back to the
+    system: Spark keeps Python processes for later tasks, reserves included.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         total, first = offsets_of(sizes), 0
@@ -93,6 +97,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             last = max(first + 1, int(np.searchsorted(total, total[first] + limit, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 class Words:
