@@ -22,8 +22,8 @@ import pandas as pd
 from linkpred.llm.arrays import offsets_of, ranges, span_hashes
 
 END = "</w>"
-#: Words remembered by a task before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and pairs of tokens, remembered by a task before it starts afresh.
+REMEMBERED = 200_000
 #: The pre-tokenizer's pattern, which the splitting below follows.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 

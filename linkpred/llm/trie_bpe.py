@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpred.llm.arrays import slices
-from linkpred.llm.pieces import END, PieceEncoder, Vocabulary, byte_alphabet
+from linkpred.llm.pieces import END, REMEMBERED, PieceEncoder, Vocabulary, byte_alphabet
 
 
 class TrieEncoder:
@@ -88,6 +88,8 @@ class TrieEncoder:
         raise ValueError(f"the vocabulary lacks bytes of {word!r}")
 
     def __call__(self, words: list[bytes]) -> list[list[int]]:
+        if len(self.apart) > REMEMBERED:
+            self.apart.clear()
         out: list[list[int]] = [[]] * len(words)
         longest = max(map(len, words), default=0) + 1
         last, size = [0] * longest, [0] * longest
