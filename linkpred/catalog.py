@@ -141,14 +141,14 @@ def edge_lines_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_common_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 candidates by shared co-authors plus every pair tied with the 20th."""
-    cands = pairs.unlinked_candidates(_canonical(spark, folder))
+    cands = materialize(pairs.unlinked_candidates(_canonical(spark, folder)))
     chosen = ranking.top_with_ties(cands, "common", TOP)
     return ranking.dense_rank_of(chosen, "common").select("u", "v", "common", "dense_rank")
 
 
 def top_jaccard_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 candidates by Jaccard plus every pair tied with the 20th, exactly."""
-    scored = predict.jaccard_candidates(_canonical(spark, folder))
+    scored = materialize(predict.jaccard_candidates(_canonical(spark, folder)))
     return ranking.top_with_ties(scored, "jaccard", TOP, exact_ratio=("common", "union_size"))
 
 

@@ -7,6 +7,8 @@ nodes generate it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,39 +50,24 @@ def fanout(degrees: DataFrame) -> DataFrame:
     return degrees.withColumn("fanout", (d * (d - 1) / 2).cast("bigint"))
 
 
-def _metric_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
-    """Fold single-value ``(metric, value)`` frames into one row of columns."""
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy().agg(
-        *[
-            F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("bigint").alias(n)
-            for n in names
-        ]
-    )
-
-
-def _metric(df: DataFrame, name: str, expr) -> DataFrame:
-    return df.agg(expr.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-
 def graph_summary(edges: DataFrame, canonical: DataFrame, *, rows_name: str = "input_rows") -> DataFrame:
     """One-row size profile of a graph and of its link-prediction workload."""
     adj = adjacency_from_canonical(canonical)
     deg = node_degrees(adj)
     table = pair_table(canonical, with_links=True)
     shared = F.col("common") > 0
-    parts = [
-        _metric(edges, rows_name, F.count(F.lit(1))),
-        _metric(deg, "nodes", F.count(F.lit(1))),
-        _metric(canonical, "edges", F.count(F.lit(1))),
-        _metric(canonical, "self_loops", F.count(F.when(F.col("a") == F.col("b"), 1))),
-        _metric(deg, "max_degree", F.max("degree")),
-        _metric(deg, "adjacency", F.sum("degree")),
-        _metric(fanout(deg), "two_hop", F.sum("fanout")),
-        _metric(table, "pairs", F.count(F.when(shared, 1))),
-        _metric(table, "candidates", F.count(F.when(shared & (F.col("linked") == 0), 1))),
+    one_row = [
+        edges.agg(F.count(F.lit(1)).alias(rows_name)),
+        fanout(deg).agg(
+            F.count(F.lit(1)).alias("nodes"),
+            F.max("degree").alias("max_degree"),
+            F.sum("degree").alias("adjacency"),
+            F.sum("fanout").alias("two_hop"),
+        ),
+        canonical.agg(F.count(F.lit(1)).alias("edges"), F.count_if(F.col("a") == F.col("b")).alias("self_loops")),
+        table.agg(F.count_if(shared).alias("pairs"), F.count_if(shared & (F.col("linked") == 0)).alias("candidates")),
     ]
     names = [rows_name, "nodes", "edges", "self_loops", "max_degree", "adjacency", "two_hop", "pairs", "candidates"]
-    return _metric_row(parts, names)
+    # Each part is an aggregate of one row, and so is their combination.
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), one_row)
+    return stacked.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])

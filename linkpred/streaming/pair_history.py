@@ -6,15 +6,15 @@ Layout under one folder::
                         first load time of the rows loaded on UTC day batch_id
     papers/<segment>    distinct (a, b, paper_id, batch_id)
 
-A segment holds the days applied by one call.  Only segments recorded as
+    links/<segment>     the link_id and load time of every row applied
+
+A segment holds the rows applied by one call.  Only segments recorded as
 complete, after all their parts, are read, so a call stopped between two writes
-is simply repeated.  A redelivered copy (equal in every column, so loaded the same
-day) collapses by ``link_id`` inside its batch.  The stored pair table is
-the merge of all applied days: sums for counts, min/max for times and a
-distinct count over the paper partitions, which keeps ``papers`` exact even
-when one paper reaches a pair on several days.  Any number of pending days
-is applied in one job, each into its own partition; the highest applied
-day is the resume point.
+is simply repeated.  A call applies the rows whose ``link_id`` isn't stored:
+copies and repeated calls change nothing, and a row that lands late on a day
+applied before still counts.  The pair table merges all segments: sums for
+counts, min/max for times and a distinct count over the papers, which stays
+exact when one paper reaches a pair on several days.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkpred.plans.storage import materialize
 from linkpred.streaming.candidates import day_number, last_batch, read_segments, write_segment
+from linkpred.streaming.feed import without_known
 
 BATCH = "batch_id"
 
@@ -48,23 +50,22 @@ PAPER_SCHEMA = T.StructType(
 )
 
 
+LINK_SCHEMA = T.StructType([T.StructField("link_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())])
+
+
 def last_applied_day(spark: SparkSession, store: str) -> int | None:
     """The last load day applied (``yyyymmdd``), or ``None`` for an empty store."""
     return last_batch(spark, store)
 
 
 def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day: int | None = None) -> int | None:
-    """Upsert every load day after the last applied one (up to ``through_day``).
+    """Upsert every row not applied yet, up to the load day ``through_day`` if given.
 
-    Returns the last applied day (``yyyymmdd``), the point a later call
-    resumes from.
+    Returns the last applied day (``yyyymmdd``).
     """
-    last = last_applied_day(spark, store)
     rows = feed.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).withColumn(
         BATCH, day_number(F.col("loaded_at"))
     )
-    if last is not None:
-        rows = rows.where(F.col(BATCH) > F.lit(last))
     if through_day is not None:
         rows = rows.where(F.col(BATCH) <= F.lit(through_day))
     keyed = rows.select(
@@ -75,7 +76,8 @@ def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day:
         "linked_at",
         "loaded_at",
         BATCH,
-    ).dropDuplicates(["link_id"])
+    )
+    keyed = materialize(without_known(keyed, read_segments(spark, store, "links", LINK_SCHEMA)))
     per_day = keyed.groupBy(BATCH, "a", "b").agg(
         F.count(F.lit(1)).alias("links"),
         F.min("linked_at").alias("first_linked_at"),
@@ -83,10 +85,14 @@ def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day:
         F.min("loaded_at").alias("first_loaded_at"),
     )
     papers = keyed.where(F.col("paper_id").isNotNull()).select("a", "b", "paper_id", BATCH).distinct()
-    first, last_day = rows.agg(F.min(BATCH), F.max(BATCH)).first()
+    first, last_day = keyed.agg(F.min(BATCH), F.max(BATCH)).first()
     if first is None:
-        return last
-    parts = {"pairs": per_day.select(*PAIR_SCHEMA.fieldNames()), "papers": papers.select(*PAPER_SCHEMA.fieldNames())}
+        return last_applied_day(spark, store)
+    parts = {
+        "pairs": per_day.select(*PAIR_SCHEMA.fieldNames()),
+        "papers": papers.select(*PAPER_SCHEMA.fieldNames()),
+        "links": keyed.select(*LINK_SCHEMA.fieldNames()),
+    }
     write_segment(spark, store, first, last_day, parts)
     return last_applied_day(spark, store)
 

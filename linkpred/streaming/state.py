@@ -1,8 +1,8 @@
 """Stateful streams over the link feed: degrees, first-seen pairs, daily counts.
 
-Each stream keeps its state in Spark's state store (checkpointed with the
-query), so a restarted query resumes from the last committed micro-batch
-without recounting.
+What a stream has to remember is in Spark's state store (checkpointed with the
+query) or in its own earlier output, so a restarted query resumes from the last
+committed micro-batch without recounting.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from linkpred.functions.utc import utc_day
-from linkpred.streaming.feed import read_batches, write_batch
+from linkpred.streaming.feed import earlier_batches, read_batches, write_batch
 
 
 def _trigger(writer, available_now: bool):
@@ -73,43 +73,18 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _first_alert(key, frames, group_state):
-    """Emit a pair's earliest row the first time the pair is seen.
-
-    Runs once per pair with rows in a micro-batch.  The state keeps the
-    ``(loaded_at, link_id)`` of the row already alerted; a later batch emits
-    again only if it brings an even earlier row (possible only when the feed
-    arrives out of load order), so ``first_seen`` always ends at the true
-    first row and an in-order feed alerts each pair exactly once.
-    """
-    import pandas as pd
-
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows.sort_values(["loaded_at", "link_id"], kind="mergesort")
-    best = rows.iloc[:1]
-    mark = (best["loaded_at"].iloc[0], int(best["link_id"].iloc[0]))
-    if group_state.exists:
-        seen = group_state.get
-        if (pd.Timestamp(seen[0]), seen[1]) <= (pd.Timestamp(mark[0]), mark[1]):
-            return
-    group_state.update((mark[0].to_pydatetime() if hasattr(mark[0], "to_pydatetime") else mark[0], mark[1]))
-    yield best[["a", "b", "link_id", "paper_id", "linked_at", "loaded_at"]]
-
-
-FIRST_STATE_SCHEMA = T.StructType(
-    [T.StructField("loaded_at", T.TimestampType()), T.StructField("link_id", T.LongType())]
-)
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Per pair, its first row by load time, then ``link_id``."""
+    best = F.min(F.struct("loaded_at", "link_id", "paper_id", "linked_at")).alias("f")
+    return rows.groupBy("a", "b").agg(best).select("a", "b", "f.link_id", "f.paper_id", "f.linked_at", "f.loaded_at")
 
 
-def start_first_seen_stream(stream: DataFrame, alerts_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Alert the first time each undirected pair is seen.
+def start_first_seen_stream(stream: DataFrame, store: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Alert once per undirected pair, the first time that it is seen.
 
-    Rows are keyed by the pair ``(least, greatest)``; per pair the state
-    store remembers which row was alerted, and only the earliest row of a
-    pair's first batch is emitted.  Copies and later rows emit nothing.  The
-    per-pair step needs "the earliest of this batch's rows, unless already
-    alerted", which built-in streaming operators cannot express, so it is a
-    grouped pandas function over Arrow batches.
+    ``store/alerts`` gets one row per pair, from the first micro-batch that has
+    the pair.  If an earlier row of the pair arrives later, it goes to
+    ``store/corrections`` and raises no second alert.
     """
     keyed = _resolved(stream).select(
         F.least("src", "dst").alias("a"),
@@ -119,30 +94,36 @@ def start_first_seen_stream(stream: DataFrame, alerts_path: str, checkpoint: str
         "linked_at",
         "loaded_at",
     )
-    alerts = keyed.groupBy("a", "b").applyInPandasWithState(
-        _first_alert, ALERT_SCHEMA, FIRST_STATE_SCHEMA, "append", "NoTimeout"
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, alerts_path, batch_id)
-
-    writer = alerts.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        first = _earliest(batch)
+        alerts, corrections = (
+            earlier_batches(spark, f"{store}/{part}", ALERT_SCHEMA, batch_id) for part in ("alerts", "corrections")
+        )
+        # Of all pairs seen so far, only those of this batch are needed.
+        seen = alerts.unionByName(corrections).join(first.select("a", "b"), ["a", "b"], "left_semi")
+        mark = F.struct("loaded_at", "link_id")
+        known = seen.groupBy("a", "b").agg(F.min(mark).alias("known"))
+        compared = first.join(known, ["a", "b"], "left")
+        columns = ALERT_SCHEMA.fieldNames()
+        write_batch(compared.where(F.col("known").isNull()).select(*columns), f"{store}/alerts", batch_id)
+        write_batch(compared.where(mark < F.col("known")).select(*columns), f"{store}/corrections", batch_id)
+
+    writer = keyed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def first_seen(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """The current first row of every pair: the earliest alert per pair."""
-    alerts = read_batches(spark, alerts_path, ALERT_SCHEMA)
-    best = F.min(F.struct("loaded_at", "link_id", "paper_id", "linked_at")).alias("f")
-    return alerts.groupBy("a", "b").agg(best).select(
-        "a", "b", "f.link_id", "f.paper_id", "f.linked_at", "f.loaded_at"
-    )
+def first_seen(spark: SparkSession, store: str) -> DataFrame:
+    """The first row of every pair, corrections included."""
+    alerts, corrections = (read_batches(spark, f"{store}/{part}", ALERT_SCHEMA) for part in ("alerts", "corrections"))
+    return _earliest(alerts.unionByName(corrections))
 
 
 # --- event-time daily counts -------------------------------------------------------
 
-# Rows whose paper date is more than this far behind the newest paper date
-# seen are too late: their day's count may already be final and published.
+# Rows whose paper date is more than this far behind the newest paper date of
+# earlier micro-batches are too late to count.
 EVENT_LATENESS = "30 days"
 
 DAILY_SCHEMA = T.StructType(
@@ -153,22 +134,22 @@ DAILY_SCHEMA = T.StructType(
 def start_daily_link_counts(stream: DataFrame, counts_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Count distinct links per paper day (UTC) in event time.
 
-    A watermark on ``linked_at`` bounds the state: a day's count is emitted
-    once (append mode) when the watermark passes the end of the day, and
-    rows arriving after that are dropped as too late.  Redelivered copies
-    are removed by ``link_id`` within the same watermark first.
+    A watermark on ``linked_at`` bounds the state, which holds the links of the
+    last days to recognise redelivered copies; rows behind it are dropped as
+    too late.  Each micro-batch adds its new links to their days at once, so
+    the newest days are published too, with what has arrived so far.
     """
-    dated = _resolved(stream).where(F.col("linked_at").isNotNull())
+    dated = _resolved(stream).where(F.col("linked_at").isNotNull()).select("link_id", "linked_at")
     unique = dated.withWatermark("linked_at", EVENT_LATENESS).dropDuplicatesWithinWatermark(["link_id"])
-    daily = unique.groupBy(F.window("linked_at", "1 day")).agg(F.count(F.lit(1)).alias("links"))
-    out = daily.select(utc_day(F.col("window.start")).alias("day"), "links")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, counts_path, batch_id)
+        added = batch.groupBy(utc_day("linked_at").alias("day")).agg(F.count(F.lit(1)).alias("links"))
+        write_batch(added, counts_path, batch_id)
 
-    writer = out.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = unique.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def daily_link_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return read_batches(spark, counts_path, DAILY_SCHEMA)
+    """``(day, links)``: the sum of what all micro-batches have added."""
+    return read_batches(spark, counts_path, DAILY_SCHEMA).groupBy("day").agg(F.sum("links").alias("links"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -78,10 +79,44 @@ def test_first_seen_pairs(spark, scratch):
     got = {(r.a, r.b): r.link_id for r in state.first_seen(spark, alerts).collect()}
     assert got == {(1, 2): 1, (2, 3): 2, (3, 3): 3, (3, 4): 5, (1, 4): 6, (2, 4): 7, (1, 5): 8, (3, 5): 10}
     # Each pair was emitted once, since the feed arrived in load order.
-    raw = feedstream.read_batches(spark, alerts).groupBy("a", "b").count().where("count > 1")
+    raw = feedstream.read_batches(spark, f"{alerts}/alerts").groupBy("a", "b").count().where("count > 1")
     assert raw.count() == 0
 
 
+def test_earlier_rows_correct_an_alert_without_a_second_one(spark, scratch):
+    source, store, ckpt = (os.path.join(scratch, p) for p in ("src", "store", "ckpt"))
+    for batch in reversed(BATCHES):
+        _deliver(spark, source, batch)
+        stream = feedstream.feed_stream(spark, source)
+        feedstream.run(lambda: state.start_first_seen_stream(stream, store, ckpt))
+    got = {(r.a, r.b): r.link_id for r in state.first_seen(spark, store).collect()}
+    assert got == {(1, 2): 1, (2, 3): 2, (3, 3): 3, (3, 4): 5, (1, 4): 6, (2, 4): 7, (1, 5): 8, (3, 5): 10}
+    alerts = feedstream.read_batches(spark, f"{store}/alerts")
+    assert alerts.count() == alerts.select("a", "b").distinct().count() == len(got)
+
+
+def test_ingest_keeps_new_rows_that_arrive_months_late(spark, scratch):
+    source, links, quarantine, ckpt = (os.path.join(scratch, p) for p in ("src", "links", "q", "ckpt"))
+    late = [_row(20, 7, 8, -200), _row(21, None, 8, -200), _row(1, 1, 2, 0, 10)]
+    for batch in [BATCHES[0], BATCHES[2], late, late]:
+        _deliver(spark, source, batch)
+        stream = feedstream.feed_stream(spark, source)
+        feedstream.run(lambda: feedstream.start_ingest(stream, links, quarantine, ckpt))
+    assert sorted(r.link_id for r in feedstream.read_batches(spark, links).collect()) == [1, 2, 3, 5, 8, 9, 10, 20]
+    assert sorted(r.link_id for r in feedstream.read_batches(spark, quarantine).collect()) == [4, 21]
+
+
+def test_daily_counts_have_the_last_days_and_drop_late_rows(spark, scratch):
+    source, counts, ckpt = (os.path.join(scratch, p) for p in ("src", "counts", "ckpt"))
+    for batch in [*BATCHES, [_row(30, 1, 9, -300), _row(31, 1, 9, 2)]]:
+        _deliver(spark, source, batch)
+        stream = feedstream.feed_stream(spark, source)
+        feedstream.run(lambda: state.start_daily_link_counts(stream, counts, ckpt))
+    # Papers are dated five hours before they are loaded; the row 300 days back is too late.
+    ids = {r[0]: r[4].date() for r in [*_all_rows(), _row(31, 1, 9, 2)] if r[1] is not None}
+    assert {r.day: r.links for r in state.daily_link_counts(spark, counts).collect()} == Counter(ids.values())
+
+
 def test_candidate_stream_equals_batch_candidates(spark, scratch, edges):
     source, store, published, ckpt = (os.path.join(scratch, p) for p in ("src", "store", "pub", "ckpt"))
     for batch in BATCHES:
@@ -126,6 +161,16 @@ def test_daily_refresh_resumes(spark, scratch):
     assert got == [(1, 3, 3), (2, 5, 2), (4, 5, 2)]
 
 
+def test_pair_history_takes_late_rows_of_an_applied_day(spark, scratch):
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    feed = _feed(spark, _all_rows())
+    pair_history.apply_days(spark, whole, feed)
+    pair_history.apply_days(spark, parts, feed.where("link_id not in (2, 6)"))
+    pair_history.apply_days(spark, parts, feed)
+    want, got = (sorted(map(tuple, pair_history.pair_table(spark, s).collect())) for s in (whole, parts))
+    assert got == want
+
+
 def test_pair_history_upserts(spark, scratch):
     store = os.path.join(scratch, "hist")
     feed = _feed(spark, _all_rows())
