@@ -10,9 +10,8 @@ share of the counts, with one more word for all that were never seen.
 
 Counts are taken over the whole training text.  They give the first weights, so
 training starts from plain word frequencies.  In each of ``ROUNDS`` rounds,
-``TASKS`` tasks follow the gradient over their parts of the sample from the
-same weights, and the mean of their changes is applied.  The sample is bounded:
-about ``SAMPLE`` training documents, of which ``SAMPLE_BYTES`` characters each.
+``TASKS`` tasks follow the gradient over their parts of all training texts from
+the same weights, and the mean of their changes is applied.
 
 Counts of the most frequent words, ``HEAD`` at most, are sent to every task.
 Those of the rest are joined to the documents that use them, at any number.
@@ -30,11 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpred.llm.arrays import Words, offsets_of, slices
-from linkpred.llm.sizes import even_sample
-from linkpred.plans.storage import materialize, new_folder
+from linkpred.plans.storage import new_folder
 
 WORDS, CLASS, ROWS, INNER_ROWS = 512, 16, 8_192, 2_048
-SAMPLE, SAMPLE_BYTES, TASKS, ROUNDS, RATE = 4_000, 2_000, 8, 3, 0.1
+TASKS, ROUNDS, RATE = 8, 3, 0.1
 HEAD = 500_000
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 1_000_000
@@ -174,9 +172,8 @@ def _start(counts: DataFrame) -> tuple[Model, int]:
 
 
 def _train(model: Model, docs: DataFrame) -> None:
-    """Fit the weights to an even sample of ``(id, text)`` rows."""
-    sample = even_sample(docs, F.col("id"), SAMPLE).select("id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
-    sample = materialize(sample.repartition(TASKS, "id").sortWithinPartitions("id"))
+    """Fit the weights to the whole texts of all ``docs``."""
+    texts = docs.select("text").coalesce(TASKS)
     spark = docs.sparkSession
     for _ in range(ROUNDS):
         sent = spark.sparkContext.broadcast(model)
@@ -192,7 +189,7 @@ def _train(model: Model, docs: DataFrame) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in change], ["outer", "inner"])
 
         # One row of fixed size from each of the TASKS tasks.
-        for row in sample.select("text").mapInArrow(run, "outer binary, inner binary").toLocalIterator():
+        for row in texts.mapInArrow(run, "outer binary, inner binary").toLocalIterator():
             model.outer += np.frombuffer(row.outer, np.float32).reshape(model.outer.shape) / TASKS
             model.inner += np.frombuffer(row.inner, np.float32).reshape(model.inner.shape) / TASKS
         sent.unpersist()

@@ -210,6 +210,21 @@ def test_language_model_counts_and_gain(spark):
     assert np.mean([rows[i].score - rows[i].base_score for i in range(150, 200)]) > 1
 
 
+def test_language_model_learns_from_whole_texts(spark):
+    pick = random.Random(7)
+    pairs = lambda k: " ".join(f"x{i} y{i}" for i in pick.choices(range(8), k=k))
+    # Made-up texts whose only pattern comes after a long beginning.
+    texts = ["filler " * 600 + pairs(60) for _ in range(150)] + [pairs(40) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    rows = maxent_lm.score_texts(docs, "id", "text", docs.where("id < 150")).where("id >= 150").collect()
+    follows = np.mean([r.score for r in rows])
+    # The same words in another order, where no "y<i>" comes after its "x<i>".
+    mixed = [" ".join(w[::2] + w[3::2] + w[1:2]) for w in (t.split() for t in texts[150:])]
+    other = docs.where("id < 150").union(spark.createDataFrame([(150 + i, t) for i, t in enumerate(mixed)], docs.schema))
+    rows = maxent_lm.score_texts(other, "id", "text", docs.where("id < 150")).where("id >= 150").collect()
+    assert follows - np.mean([r.score for r in rows]) > 10
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "id bigint, text string, lang string, label int, vector array<bigint>")
     results = [
