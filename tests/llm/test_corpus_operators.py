@@ -225,6 +225,31 @@ def test_language_model_learns_from_whole_texts(spark):
     assert follows - np.mean([r.score for r in rows]) > 10
 
 
+@pytest.mark.parametrize("head", [maxent_lm.HEAD, 20])
+def test_language_model_learns_rare_words(spark, monkeypatch, head):
+    monkeypatch.setattr(maxent_lm, "HEAD", head)
+    pick = random.Random(8)
+    # Made-up pairs of 1,500 equally frequent words.
+    texts = [" ".join(f"x{i} y{i}" for i in pick.choices(range(750), k=100)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    rows = maxent_lm.score_texts(docs, "id", "text", docs.where("id < 250")).where("id >= 250").collect()
+    assert np.mean([r.score - r.base_score for r in rows]) > 20
+
+
+def test_language_model_chances_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(maxent_lm, "HEAD", 5)
+    words = [f"w{i}" for i in range(40)]
+    counts = maxent_lm.count_words(spark.createDataFrame([(" ".join(words[: i + 1]),) for i in range(40)], "text string"))
+    model, _ = maxent_lm._start(counts)
+    model.weights[:] = np.random.default_rng(1).normal(size=len(model.weights))
+    # The leaves of the head, and each way through the bits below the last leaf, after the same word.
+    ends = np.arange(1 << model.bits, dtype=np.uint64) << np.uint64(64 - model.bits)
+    after = np.concatenate([model.head, ends])
+    tokens, at = np.stack([np.full(len(after), 7, np.uint64), after], axis=1).ravel(), np.arange(len(after) + 1) * 2
+    leaf = model.find(tokens)[1]
+    assert (10 ** model.log10(tokens, leaf, at)[1::2]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "id bigint, text string, lang string, label int, vector array<bigint>")
     results = [
