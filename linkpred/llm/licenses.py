@@ -1,11 +1,12 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
-Lines, paragraphs and the text as a whole are compared with licence templates
-after lower-casing and dropping punctuation.  With sets of ``a`` and ``b``
-bigrams, a coefficient of ``t`` needs ``a * t / (2 - t) <= b <= a * (2 - t) / t``,
-which leaves out most templates for a passage, and most passages.  It also
-needs so many of the template's bigrams that one of a few chosen ones must be
-among them; the longest are chosen, since those are rare in other texts.
+Any run of words may be a notice, wherever it begins or ends and across line
+breaks, after lower-casing and dropping punctuation.  The best run for a
+template begins and ends with one of the template's bigrams, so only runs
+between two of these are compared.  With sets of ``a`` and ``b`` bigrams, a
+coefficient of ``t`` needs ``a * t / (2 - t) <= b <= a * (2 - t) / t``, and so many of
+the template's bigrams that one of a few chosen ones must be among them.  The
+longest are chosen, since those are rare, and other texts are left out at once.
 
 Everything is an expression on the row, so the scan neither shuffles nor joins.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
 
-_SIGNS = r"[^\p{L}\p{N}\n]+"
+_SIGNS = r"[^\p{L}\p{N}]+"
 
 
 def _bigrams(text: str) -> list[str]:
@@ -53,24 +55,53 @@ def _bigrams(text: str) -> list[str]:
 
 
 class _Templates:
-    """The templates as a constant column, and what a passage must have to match one."""
+    """The templates as a constant column, and what a text must have to match one."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
-        rows, probes, sizes = [], set(), []
+        rows, probes, every = [], set(), set()
         for name, text in templates:
             found = _bigrams(text)
             if not found:
                 raise ValueError(f"a template for {name} has fewer than two words")
             needed = math.ceil(len(found) * least / (2 - least) - 1e-9)
             probes.update(sorted(found, key=lambda b: (-len(b), b))[: len(found) - needed + 1])
-            sizes.append(len(found))
-            rows.append(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, found)).alias("bigrams")))
+            every.update(found)
+            rows.append(
+                F.struct(
+                    F.lit(name).alias("license"),
+                    F.array(*map(F.lit, found)).alias("bigrams"),
+                    F.lit(needed).alias("needed"),
+                    F.lit(math.floor(len(found) * (2 - least) / least + 1e-9)).alias("most"),
+                )
+            )
         self.column = F.array(*rows)
-        # A passage with one of the bigrams has the longer of its words.
+        # A text with one of the bigrams has the longer of its words.
         words = sorted({max(b.split(), key=lambda w: (len(w), w)) for b in probes})
         self.words = F.array(*map(F.lit, words))
-        self.fewest = math.ceil(min(sizes) * least / (2 - least) - 1e-9)
-        self.most = math.floor(max(sizes) * (2 - least) / least + 1e-9)
+        self.bigrams = sorted(every)
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _best_run(hits: Column, template: Column) -> Column:
+    """The best coefficient of any run of words, from a text's ``(bigram, i)`` in order; null if far too few match."""
+
+    def from_here(own: Column, first: Column, k: Column) -> Column:
+        near = F.filter(F.slice(own, k + 1, template["most"]), lambda h: h["i"] < first["i"] + template["most"])
+        shared = lambda run, j: F.size(F.array_distinct(F.transform(F.slice(run, 1, j + 1), lambda h: h["bigram"])))
+        size = lambda last: last["i"] - first["i"] + 1 + F.size(template["bigrams"])
+        best = lambda run: F.array_max(F.transform(run, lambda last, j: F.lit(2.0) * shared(run, j) / size(last)))
+        return _let(near, lambda run: F.when(F.size(run) >= template["needed"], best(run)))
+
+    return _let(
+        F.filter(hits, lambda h: F.array_contains(template["bigrams"], h["bigram"])),
+        lambda own: F.when(
+            F.size(own) >= template["needed"], F.array_max(F.transform(own, lambda first, k: from_here(own, first, k)))
+        ),
+    )
 
 
 def scan_licenses(
@@ -80,42 +111,23 @@ def scan_licenses(
 
     ``notices`` has each licence found with its best coefficient, best first and
     ties by name; ``license`` and ``similarity`` are the first of them, or null.
-    Bigrams that a passage repeats count to its size, but match once.  A null or
+    Bigrams that a run of words repeats count to its size, but match once.  A null or
     empty text has no notices.  Repeated rows are scanned each, and other
     columns are ignored.
     """
     known = _Templates(templates, least)
     text = F.regexp_replace(F.lower(F.coalesce(F.col(text_column), F.lit(""))), _SIGNS, " ")
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    lines = F.transform(F.split("text", "\n"), lambda line: F.split(F.trim(line), " "))
-    # Paragraphs of several lines, where blank lines part them.
-    blocks = F.when(
-        F.col("text").rlike(r"\n *\n"),
-        F.transform(F.split("text", r"\n *\n"), lambda block: F.split(F.trim(F.regexp_replace(block, r" *\n *", " ")), " ")),
+    rows = rows.select("id", F.split(F.trim("text"), " ").alias("words"))
+    bigrams = F.zip_with(F.slice("words", 2, F.size("words")), "words", lambda b, a: F.concat_ws(" ", a, b))
+    places = F.transform(bigrams, lambda b, i: F.struct(b.alias("bigram"), i.alias("i")))
+    hits = F.filter(places, lambda h: h["bigram"].isin(known.bigrams))
+    rows = rows.select("id", F.when(F.arrays_overlap("words", known.words), hits).alias("hits"))
+    found = F.transform(
+        known.column, lambda t: F.struct((-_best_run(F.col("hits"), t)).alias("minus"), t["license"].alias("license"))
     )
-    rows = rows.select("id", lines.alias("lines"), blocks.alias("blocks"))
-    words = F.aggregate("lines", F.lit(0), lambda n, line: n + F.size(line))
-    whole = F.when((F.size("lines") > 1) & (words <= known.most + 1), F.array(F.flatten("lines")))
-    nothing = F.array().cast("array<array<string>>")
-    passages = F.concat("lines", F.coalesce("blocks", nothing), F.coalesce(whole, nothing))
-    fitting = F.filter(
-        passages,
-        lambda w: (F.size(w) > known.fewest) & (F.size(w) <= known.most + 1) & F.arrays_overlap(w, known.words),
-    )
-    rows = rows.select("id", fitting.alias("passages"))
-
-    def matches(words: Column) -> Column:
-        size = F.size(words) - 1
-        bigrams = F.zip_with(F.slice(words, 2, F.size(words)), words, lambda b, a: F.concat_ws(" ", a, b))
-        similar = lambda t: F.lit(2.0) * F.size(F.array_intersect(t["bigrams"], bigrams)) / (size + F.size(t["bigrams"]))
-        fits = lambda t: F.least(size, F.size(t["bigrams"])) * (2 - least) + 1e-9 >= F.greatest(size, F.size(t["bigrams"])) * least
-        found = F.transform(
-            F.filter(known.column, fits), lambda t: F.struct((-similar(t)).alias("minus"), t["license"].alias("license"))
-        )
-        return F.filter(found, lambda m: -m["minus"] >= least)
-
     rows = rows.select(
-        "id", F.when(F.size("passages") > 0, F.array_sort(F.flatten(F.transform("passages", matches)))).alias("found")
+        "id", F.when(F.size("hits") > 0, F.array_sort(F.filter(found, lambda m: -m["minus"] >= least))).alias("found")
     )
     # The best of each licence comes first.
     best = F.filter(

@@ -152,6 +152,19 @@ def test_license_notices(spark):
     assert got == {0: None, 1: None, 2: None, 3: "MIT", 4: "GPL-3.0"}
 
 
+def test_license_notices_within_other_text(spark):
+    # Made-up notices: amid a line, wrapped over two lines, with a word put in, and none.
+    texts = [
+        "Copyright 2024 Example Corp and contributors. Released under the MIT License. All else follows.",
+        "one two three\nfour five This Source Code Form is subject to the\nterms of the Mozilla Public License, v. 2.0. six\n" + "seven " * 99,
+        "Note: this project is licensed under the permissive MIT License, as before",
+        "A license to fish, licensed under the law of the land",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    got = {r.id: (r.license, r.similarity) for r in licenses.scan_licenses(docs, "id", "text").collect()}
+    assert got == {0: ("MIT", 1.0), 1: ("MPL-2.0", 1.0), 2: ("MIT", pytest.approx(0.857, abs=0.06)), 3: (None, None)}
+
+
 def test_maximal_segments_equal_brute_force():
     def best(values, start, end):
         """Maximal segments by definition: take the best one, then look left and right of it."""
