@@ -13,6 +13,7 @@ from linkpred.llm import (
     language_id,
     licenses,
     maxent_lm,
+    merkle,
     ngram_join,
     token_files,
     toxicity,
@@ -115,3 +116,23 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, checked against a copy in which some lengths were changed.
+
+    Where 7 divides the checksum of the id, ``n_chars`` is one higher in the
+    checked copy, so the root that follows from its leaf and the proof differs.
+    """
+    docs = read_table(spark, folder, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when((fold(7) == 0) & F.col("n_chars").isNotNull(), leaf(F.col("n_chars") + 1))
+    found = merkle.build_manifest(docs, "doc_id", "lang", leaf(F.col("n_chars")), changed)
+    folded = found.withColumn("folded_root", merkle.fold(F.coalesce("extra", "leaf"), F.col("way")))
+    return folded.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("way")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
