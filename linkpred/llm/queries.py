@@ -15,6 +15,7 @@ from linkpred.llm import (
     maxent_lm,
     merkle,
     ngram_join,
+    packing,
     token_files,
     toxicity,
     trie_bpe,
@@ -136,3 +137,13 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", merkle.proof_digest(F.col("way")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens: where each piece lies, and a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), "doc_id", "text", tokenizer)
+    return pieces.select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
