@@ -16,6 +16,7 @@ from linkpred.llm import (
     merkle,
     ngram_join,
     packing,
+    phrases,
     token_files,
     toxicity,
     trie_bpe,
@@ -147,3 +148,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two and three words that stick together most in each language's documents."""
+    found = phrases.mine_phrases(read_table(spark, folder, "documents"), "text", "lang")
+    return found.select(
+        F.col("group").alias("lang"), "rank", "phrase", F.col("count").alias("a"), F.col("left").alias("l"),
+        F.col("right").alias("r"), F.col("words").alias("n"), "score",
+    )
