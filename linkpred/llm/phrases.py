@@ -35,6 +35,8 @@ from linkpred.plans.storage import materialize, new_folder
 BREAKS = b".,;:!?\n\v\f\r"
 #: Bits of the bitmap that tells frequent words or phrases from others.
 FILTER_BITS = 1 << 24
+#: Parts in which a group's phrases are ranked before the best of all parts are.
+PARTS = 64
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(BREAKS)] = True
@@ -79,10 +81,10 @@ class _Stretch:
     def index(self, group: str) -> list:
         # The first key is a zero, so zeros get number 0, and words the numbers from 1 on.
         number, keys = pd.factorize(np.concatenate(self.keys))
-        number, size = number.astype(np.int64), len(keys)
+        number, size = number.astype(np.int32), len(keys)
         before, after = np.roll(number, 1), np.roll(number, -1)
         forward = np.argsort(number, kind="stable")
-        backward = np.argsort(number * size + before, kind="stable")
+        backward = np.argsort(number * np.int64(size) + before, kind="stable")
         counts = np.bincount(number, minlength=size)
         seen = np.concatenate(self.seen)
         first = np.flatnonzero(~pd.Series(seen).duplicated().to_numpy())
@@ -226,7 +228,7 @@ def mine_phrases(
     least: int = 10,
     share: int = 50,
     top: int = 2000,
-    index_words: int = 2_000_000,
+    index_words: int = 1_000_000,
 ) -> DataFrame:
     """The ``top`` phrases of two and three words of each group: ``(group, rank, phrase, count, left, right, words, score)``.
 
@@ -270,14 +272,12 @@ def mine_phrases(
     frequent_pairs = _Filter(pairs.select(_pair_bit(F.col("a"), F.col("b"))))
     triples = _counted(index, ["a", "b", "c"], least, lambda r: r.triples(frequent, frequent_pairs))
 
-    word, pair = small_side(words), small_side(pairs)
-
     def with_word(phrases: DataFrame, key: str) -> DataFrame:
-        named = word.select(F.col("key").alias(key), F.col("word").alias(f"word_{key}"), F.col("n").alias(f"n_{key}"))
+        named = words.select(F.col("key").alias(key), F.col("word").alias(f"word_{key}"), F.col("n").alias(f"n_{key}"))
         return phrases.join(named, key)
 
     def with_pair(phrases: DataFrame, a: str, b: str) -> DataFrame:
-        return phrases.join(pair.select(F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias(f"n_{a}{b}")), [a, b])
+        return phrases.join(pairs.select(F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias(f"n_{a}{b}")), [a, b])
 
     def scored(phrases: DataFrame, words: list[str], cuts: list[tuple[str, str]]) -> DataFrame:
         # The first of the lowest-scoring cuts is the least of these.
@@ -304,11 +304,16 @@ def mine_phrases(
         three = with_word(three, key)
     three = with_pair(with_pair(three, "a", "b"), "b", "c")
     three = scored(three, ["word_a", "word_b", "word_c"], [("n_a", "n_bc"), ("n_ab", "n_c")])
-    found = two.unionByName(three).join(word.select(F.col("key").alias("a"), "group"), "a").select(
+    found = two.unionByName(three).join(words.select(F.col("key").alias("a"), "group"), "a").select(
         "group", "phrase", "count", "cut.left", "cut.right", "cut.score"
     )
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("count"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("count"), F.asc("phrase")]
+    # The best of each part first, so that no task ranks all phrases of a large group.
+    part = Window.partitionBy("group", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    best = found.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(*order))).where(
+        F.col("rank") <= top
+    )
     return ranked.join(small_side(materialize(totals)), "group").select(
         "group", F.col("rank").cast("bigint").alias("rank"), "phrase", "count", "left", "right", "words", "score"
     )

@@ -42,7 +42,7 @@ def text(rnd, n, vocabulary):
     return "".join(w + rnd.choice([" ", " ", " ", " ", "  ", " \t", ". ", ",", "\n", "  "]) for w in words)
 
 
-@pytest.mark.parametrize("index_words", [50, 2_000_000])
+@pytest.mark.parametrize("index_words", [50, 1_000_000])
 def test_equals_plain_counts(spark, index_words):
     rnd = random.Random(index_words)
     vocabulary = "the of New York city, état ÉTAT a b c D 我们 it's x-1 10  ".split(" ") + [f"w{i}" for i in range(40)]
