@@ -170,7 +170,8 @@ class _Reader:
     def __init__(self, row: dict):
         self.keys = np.concatenate([[0], row["keys"].values.to_numpy()])
         self.counts = row["counts"].values.to_numpy()
-        self.before, self.after = (np.frombuffer(row[c].as_buffer(), "<i4") for c in ("before", "after"))
+        self.before = np.frombuffer(row["before"].as_buffer(), "<i4")
+        self.after = np.frombuffer(row["after"].as_buffer(), "<i4") if "after" in row else None
 
     def pairs(self, frequent: _Filter) -> tuple[np.ndarray, ...]:
         """``(first word, second word, start, count)`` of two-word phrases; ``start`` is that of their interval in ``after``."""
@@ -210,7 +211,7 @@ def _counted(index: DataFrame, names: list[str], least: int, extend) -> DataFram
                 columns = [pa.array(reader.keys[w]) for w in words] + [pa.array(count)]
                 yield pa.RecordBatch.from_arrays(columns, [*names, "n"])
 
-    rows = index.select("keys", "counts", "before", "after").mapInArrow(run, ", ".join(f"{c} bigint" for c in [*names, "n"]))
+    rows = index.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*names, "n"]))
     return materialize(rows.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
@@ -268,9 +269,10 @@ def mine_phrases(
     if words.where(~F.col("one")).limit(1).count():
         raise RuntimeError("two words have the same 64-bit key")
     frequent = _Filter(words.select(_word_bit(F.col("key"))))
-    pairs = _counted(index, ["a", "b"], least, lambda r: (lambda p: (p[0], p[1], p[3]))(r.pairs(frequent)))
+    left = index.select("keys", "counts", "before")
+    pairs = _counted(left, ["a", "b"], least, lambda r: (lambda p: (p[0], p[1], p[3]))(r.pairs(frequent)))
     frequent_pairs = _Filter(pairs.select(_pair_bit(F.col("a"), F.col("b"))))
-    triples = _counted(index, ["a", "b", "c"], least, lambda r: r.triples(frequent, frequent_pairs))
+    triples = _counted(index.select(*left.columns, "after"), ["a", "b", "c"], least, lambda r: r.triples(frequent, frequent_pairs))
 
     def with_word(phrases: DataFrame, key: str) -> DataFrame:
         named = words.select(F.col("key").alias(key), F.col("word").alias(f"word_{key}"), F.col("n").alias(f"n_{key}"))
