@@ -14,7 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkpred.operators import approximate, explain, graph, pairs, profile, ranking, structure, walks
+from linkpred.operators import (
+    approximate,
+    attributes,
+    communities,
+    explain,
+    graph,
+    pairs,
+    profile,
+    ranking,
+    referees,
+    structure,
+    walks,
+)
 from linkpred.plans import classifier, evaluation, feed, predict, uploads
 from linkpred.plans.storage import materialize, new_folder
 from linkpred.sources import edge_lines as lines_io
@@ -448,3 +460,30 @@ def rooted_pagerank_top(spark: SparkSession, folder: str) -> DataFrame:
     w = Window.partitionBy("node").orderBy(F.col("score").desc(), F.col("suggestion").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 10)
     return ranked.select("node", "rank", "suggestion", "score")
+
+
+# --- authors' profiles and communities ------------------------------------------
+
+
+def field_aware_top(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 candidates by shared co-authors, those from a research field of both authors counting twice."""
+    scored = attributes.attribute_candidates(_canonical(spark, folder), tables.authors(spark, folder), "author_id", "fields")
+    scored = scored.withColumnRenamed("same", "same_field").withColumn("score", F.col("common") + F.col("same_field"))
+    return ranking.top_links(scored, "score", TOP)
+
+
+def referee_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write up to three referees per paper, near its team but without a conflict of interest, and read them back."""
+    feed = tables.link_feed(spark, folder)
+    teams = feed.select(F.col("paper_id").alias("team"), F.explode(F.array("src", "dst")).alias("member"))
+    institute = referees.same_spelling(F.col("affiliation")).alias("institute")
+    institutes = tables.authors(spark, folder).select(F.col("author_id").alias("node"), institute)
+    out = new_folder(spark, "referee-suggestions")
+    found = referees.suggest_referees(_canonical(spark, folder), teams, institutes)
+    found.withColumnRenamed("team", "paper_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def author_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's community in the co-authorship network, named by its smallest author id."""
+    return communities.find_communities(_canonical(spark, folder))

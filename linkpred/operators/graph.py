@@ -26,6 +26,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,37 +92,36 @@ def with_degrees(adjacency: DataFrame, degrees: DataFrame | None = None) -> Data
     return adjacency.join(dst_deg, "dst").join(src_deg, "src")
 
 
-def _light_pairs(light: DataFrame, has_deg: bool, has_via_deg: bool) -> DataFrame:
+def _light_pairs(light: DataFrame, carried: dict[str, str], has_via_deg: bool) -> DataFrame:
     """Two-hop rows of nodes with at most ``block`` neighbors.
 
     A plain equi-join on the shared neighbor: every key holds at most
     ``block`` rows per side, so no task pairs more than ``block**2`` rows
     for one node, and the join stays inside whole-stage generated code.
     """
-    extra_l = [F.col("dst_degree").alias("u_degree")] if has_deg else []
-    extra_r = [F.col("dst_degree").alias("v_degree")] if has_deg else []
+    extra_l = [F.col(c).alias(f"u_{name}") for c, name in carried.items()]
+    extra_r = [F.col(c).alias(f"v_{name}") for c, name in carried.items()]
     via_deg = [F.col("src_degree").alias("via_degree")] if has_via_deg else []
     left = light.select(F.col("src").alias("via"), F.col("dst").alias("u"), *via_deg, *extra_l)
     right = light.select(F.col("src").alias("via"), F.col("dst").alias("v"), *extra_r)
     joined = left.join(right, "via").where(F.col("u") < F.col("v"))
     cols = ["u", "v", "via"] + (["via_degree"] if has_via_deg else [])
-    cols += ["u_degree", "v_degree"] if has_deg else []
+    cols += [f"{end}_{name}" for name in carried.values() for end in "uv"]
     return joined.select(*cols)
 
 
-def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+def _grid_sides(adj: DataFrame, block: int, carried: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Left and right inputs of the salted two-hop self-join of heavy nodes.
 
-    ``adj`` carries ``src`` (the shared neighbor), ``dst``, ``src_degree`` and
-    optionally ``dst_degree``.  Both sides are keyed by ``(via, cell)``.
+    ``adj`` has ``src`` (the shared neighbor), ``dst``, ``src_degree`` and the
+    ``carried`` columns.  Both sides are keyed by ``(via, cell)``.
     """
     cells = F.ceil(F.col("src_degree") / F.lit(block)).cast("int")
     slot = F.pmod(F.xxhash64("dst"), cells.cast("bigint")).cast("int")
-    has_deg = "dst_degree" in adj.columns
 
     def side(name: str, hashed_is_row: bool) -> DataFrame:
-        keep = ["via", "via_degree", name] + ([f"{name}_degree"] if has_deg else [])
-        extra = [F.col("dst_degree").alias(f"{name}_degree")] if has_deg else []
+        keep = ["via", "via_degree", name] + [f"{name}_{c}" for c in carried.values()]
+        extra = [F.col(c).alias(f"{name}_{own}") for c, own in carried.items()]
         base = adj.select(
             F.col("src").alias("via"),
             F.col("src_degree").alias("via_degree"),
@@ -140,12 +141,12 @@ def _grid_sides(adj: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     return side("u", True), side("v", False)
 
 
-def _heavy_pairs(heavy: DataFrame, block: int, has_deg: bool, has_via_deg: bool) -> DataFrame:
+def _heavy_pairs(heavy: DataFrame, block: int, carried: dict[str, str], has_via_deg: bool) -> DataFrame:
     """Two-hop rows of nodes with more than ``block`` neighbors, via the grid join."""
-    left, right = _grid_sides(heavy, block)
+    left, right = _grid_sides(heavy, block, carried)
     joined = left.join(right.drop("via_degree"), ["via", "cell"]).where(F.col("u") < F.col("v"))
     cols = ["u", "v", "via"] + (["via_degree"] if has_via_deg else [])
-    cols += ["u_degree", "v_degree"] if has_deg else []
+    cols += [f"{end}_{name}" for name in carried.values() for end in "uv"]
     return joined.select(*cols)
 
 
@@ -155,11 +156,14 @@ def two_hop_pairs(
     block: int = DEFAULT_BLOCK,
     neighbor_degrees: bool = False,
     via_degree: bool = False,
+    carry: Iterable[str] = (),
 ) -> DataFrame:
     """Every path ``u - via - v`` with ``u < v``: one row per shared neighbor.
 
     Returns ``(u, v, via)``, plus ``via_degree`` when ``via_degree`` is set
-    and ``u_degree``/``v_degree`` when ``neighbor_degrees`` is set.  Linked
+    and ``u_degree``/``v_degree`` when ``neighbor_degrees`` is set.  Each column
+    ``c`` of the adjacency named in ``carry`` comes as ``u_c`` and ``v_c``, its
+    values in the rows ``(via, u)`` and ``(via, v)``.  Linked
     pairs are included.  The number of rows for a pair equals
     ``|N(u) & N(v)|``.
 
@@ -174,6 +178,7 @@ def two_hop_pairs(
         raise ValueError("block must be positive")
     deg = node_degrees(adjacency)
     adj = adjacency
+    carried = ({"dst_degree": "degree"} if neighbor_degrees else {}) | {c: c for c in carry}
     if neighbor_degrees:
         adj = adj.join(
             deg.select(F.col("node").alias("dst"), F.col("degree").alias("dst_degree")), "dst"
@@ -191,6 +196,6 @@ def two_hop_pairs(
         ).where(F.col("src_degree") <= block)
     else:
         light = adj.join(heavy_nodes, "src", "left_anti")
-    return _light_pairs(light, neighbor_degrees, via_degree).unionByName(
-        _heavy_pairs(heavy, block, neighbor_degrees, via_degree)
+    return _light_pairs(light, carried, via_degree).unionByName(
+        _heavy_pairs(heavy, block, carried, via_degree)
     )

@@ -47,3 +47,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read from there.
+
+    For loops of many rounds: a checkpoint keeps what the planner has derived
+    about its columns, which can double from round to round.  A file table
+    starts afresh.
+    """
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

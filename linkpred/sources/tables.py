@@ -65,3 +65,8 @@ def edge_lines(spark: SparkSession, folder: str) -> DataFrame:
 def upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The user-uploaded edge-list lines ``(file, line_no, value)``."""
     return read_table(spark, folder, "upload_lines").select("file", "line_no", "value")
+
+
+def authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The author profiles ``(author_id, affiliation, fields)``."""
+    return read_table(spark, folder, "authors").select("author_id", "affiliation", "fields")
