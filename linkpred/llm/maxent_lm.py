@@ -114,6 +114,11 @@ class Model:
     bits: int  # of their hashes by which all other words part
     weights: np.ndarray
 
+    def __setstate__(self, state: dict) -> None:
+        # Arrays that were sent to a task have a data type object other than numpy's own,
+        # with which adding at many places takes a far slower way.
+        self.__dict__.update({k: v.view(v.dtype.type) if isinstance(v, np.ndarray) else v for k, v in state.items()})
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are head words, and the leaf of each word."""
         if not len(self.head):
@@ -153,7 +158,8 @@ class Model:
         """Log10 probability of each token's way through the tree."""
         out = np.zeros(len(words))
         for tokens, _, scores, second in self.turns(words, leaf, at):
-            out[tokens] -= np.logaddexp(0, np.where(second, -scores, scores))
+            against = np.where(second, -scores, scores)
+            out[tokens] -= np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
         return out / np.log(10)
 
     def add_gradient(self, words: np.ndarray, at: np.ndarray, sums: np.ndarray, seen: np.ndarray | None) -> None:
