@@ -183,6 +183,15 @@ def _contexts(words: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return [(mix(k + np.uint64(i + 1)) >> np.uint64(32)).astype(np.uint32) for i, k in enumerate(keys)]
 
 
+def _short(values: np.ndarray) -> bytes:
+    """Numbers in half the space: the upper 16 bits of each, rounded, which keep its size to 0.4 %."""
+    return ((values.view(np.uint32) + np.uint32(0x8000)) >> np.uint32(16)).astype(np.uint16).tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
 def _start(counts: DataFrame) -> tuple[Model, int]:
     """A model of plain word frequencies, and the least count of a head word."""
     # Counts are few different numbers, rarely more than a word's rank.
@@ -210,14 +219,14 @@ def _train(model: Model, docs: DataFrame) -> None:
     kind = "block int, sums binary, seen binary"
 
     def row(block: int, *parts: np.ndarray | None) -> pa.RecordBatch:
-        columns = [pa.array([None if p is None else p.tobytes()], pa.binary()) for p in parts]
+        columns = [pa.array([None if p is None else _short(p)], pa.binary()) for p in parts]
         return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *columns], ["block", "sums", "seen"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, list[np.ndarray | None]] = {}
         for batch in batches:
             for block, *parts in zip(*(c.to_pylist() for c in batch.columns)):
-                parts = [None if p is None else np.frombuffer(p, np.float32) for p in parts]
+                parts = [None if p is None else _long(p) for p in parts]
                 old = totals.get(block)
                 totals[block] = parts if old is None else [None if p is None else p + o for p, o in zip(parts, old)]
         for block, parts in totals.items():
@@ -240,10 +249,10 @@ def _train(model: Model, docs: DataFrame) -> None:
         for found in texts.mapInArrow(run, kind).repartition("block").mapInArrow(add, kind).toLocalIterator():
             part = slice(found.block * BLOCK, (found.block + 1) * BLOCK)
             if found.seen is not None:
-                seen[part] = np.frombuffer(found.seen, np.float32)
+                seen[part] = _long(found.seen)
             weights = model.weights[part]
             # The curve of a logistic function is 1/4 at most, and each of the features moves the score.
-            weights += (np.frombuffer(found.sums, np.float32) - PULL / 4 * weights) / (FEATURES * seen[part] + PULL) * 4
+            weights += (_long(found.sums) - PULL / 4 * weights) / (FEATURES * seen[part] + PULL) * 4
         sent.unpersist()
 
 
