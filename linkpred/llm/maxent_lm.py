@@ -253,7 +253,8 @@ def _train(model: Model, docs: DataFrame) -> None:
             weights = model.weights[part]
             # The curve of a logistic function is 1/4 at most, and each of the features moves the score.
             weights += (_long(found.sums) - PULL / 4 * weights) / (FEATURES * seen[part] + PULL) * 4
-        sent.unpersist()
+        # Nothing of this round is needed again, so its files go too.
+        sent.destroy()
 
 
 def _end(bits: int) -> Column:
