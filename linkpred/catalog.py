@@ -439,14 +439,12 @@ def link_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def local_path_index_top(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 unlinked pairs by two-hop paths plus 0.01 times three-hop walks."""
-    scored = walks.local_path_index(walks.walk_counts(_canonical(spark, folder)), 100)
-    return ranking.top_links(scored, "score", TOP).select("u", "v", "w2", "w3", "score")
+    return walks.top_local_path_index(_canonical(spark, folder), TOP)
 
 
 def katz_top(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 20 unlinked pairs by Katz index truncated to walks of length three (beta 0.05)."""
-    scored = walks.truncated_katz(walks.walk_counts(_canonical(spark, folder)), 20)
-    return ranking.top_links(scored, "katz", TOP).select("u", "v", "w2", "w3", "katz")
+    """Top 20 unlinked pairs by Katz index, the damped count of walks of all lengths."""
+    return walks.top_katz(_canonical(spark, folder), TOP)
 
 
 def late_link_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,8 +453,8 @@ def late_link_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rooted_pagerank_top(spark: SparkSession, folder: str) -> DataFrame:
-    """Per author, the 10 best unlinked suggestions by a three-step random walk with restart."""
-    scores = walks.rooted_walk_scores(_canonical(spark, folder), restart=0.15)
+    """Per author, the 10 best unlinked suggestions by a random walk that restarts at the author."""
+    scores = walks.restart_walk_scores(_canonical(spark, folder), restart=0.15)
     w = Window.partitionBy("node").orderBy(F.col("score").desc(), F.col("suggestion").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= 10)
     return ranked.select("node", "rank", "suggestion", "score")

@@ -115,31 +115,3 @@ def test_component_sizes_count_loops(spark, edges):
     comps = structure.connected_components(canonical)
     got = sorted(tuple(r) for r in structure.component_sizes(canonical, comps).collect())
     assert got == [(1, 3, 3), (10, 2, 1), (12, 1, 1)]
-
-
-@pytest.mark.parametrize("seed,n,m", SEEDS[:2])
-def test_rooted_walk_scores_match_matrix_powers(spark, edges, seed, n, m):
-    import numpy as np
-
-    from linkpred.operators.walks import rooted_walk_scores
-
-    rows = random_graph(seed, n, m) + [(-50, -50)]
-    canonical = graph.canonical_edges(edges(rows))
-    nodes = sorted({x for r in rows for x in r})
-    idx = {x: i for i, x in enumerate(nodes)}
-    a_mat = np.zeros((len(nodes), len(nodes)))
-    for s, d in rows:
-        a_mat[idx[s], idx[d]] = a_mat[idx[d], idx[s]] = 1.0
-    p = a_mat / a_mat.sum(axis=1, keepdims=True)
-    alpha = 0.15
-    want = alpha * (1 - alpha) ** 2 * (p @ p) + alpha * (1 - alpha) ** 3 * (p @ p @ p)
-    got = {(r.node, r.suggestion): r.score for r in rooted_walk_scores(canonical, restart=alpha, block=3).collect()}
-    expected = {
-        (x, y): want[idx[x], idx[y]]
-        for x in nodes
-        for y in nodes
-        if x != y and a_mat[idx[x], idx[y]] == 0 and want[idx[x], idx[y]] > 0
-    }
-    assert set(got) == set(expected)
-    for key, value in expected.items():
-        assert got[key] == pytest.approx(value, rel=1e-9)
