@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from tokenizers import Regex, normalizers
 
 from linkpred.llm.arrays import offsets_of, ranges, span_hashes
 
@@ -28,41 +29,51 @@ REMEMBERED = 200_000
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _SPECIAL = range(5)
-# Unicode's White_Space characters.
-_WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 # Special tokens stand in a text as lone surrogates, which valid UTF-8 never holds.
 _FIRST_SPECIAL = 0xD800
+_SURROGATES = re.compile("([\ud800-\udfff])")
 
 
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """The kind and the lower-case form of every code point."""
+    """The kind and the lower-case form of every code point, by the tokenizer library's own Unicode tables."""
     kinds = np.full(sys.maxunicode + 1, _OTHER, dtype=np.uint8)
     lower = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-    for i in range(sys.maxunicode + 1):
-        c = chr(i)
-        group = unicodedata.category(c)[0]
-        if group in "LN":
-            kinds[i] = _LETTER if group == "L" else _NUMBER
-        if group in "LNS" and len(low := c.lower()) == 1:
-            lower[i] = ord(low)
-    kinds[_WHITE] = _SPACE
+    # Surrogates stand for special tokens, and İ is taken apart before.
+    points = np.delete(lower, [ord("İ"), *range(0xD800, 0xE000)])
+    text = _text(points)
+    lower[points] = _codes(normalizers.Lowercase().normalize_str(text))
+    for pattern, kind in ((r"\p{L}", _LETTER), (r"\p{N}", _NUMBER), (r"\s", _SPACE)):
+        left = _codes(normalizers.Replace(Regex(pattern), "\0").normalize_str(text))
+        kinds[points[(left == 0) & (points != 0)]] = kind
     kinds[_FIRST_SPECIAL : _FIRST_SPECIAL + 1024] = _SPECIAL
     return kinds, lower
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def _text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le")
+
+
+def _compose(text: str) -> str:
+    return text if _SURROGATES.match(text) else normalizers.NFC().normalize_str(text)
+
+
 class Vocabulary:
     """What a tokenizer file says, checked to be of the kind described above."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            self.spec = json.load(file)
-        model, split = self.spec["model"], self.spec["pre_tokenizer"]["pretokenizers"][0]
+            spec = json.load(file)
+        model, split = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]
         if model["type"] != "BPE" or model["end_of_word_suffix"] != END or split["pattern"]["Regex"] != PATTERN:
             raise ValueError(f"{path} is not a lower-casing byte-pair tokenizer with word ends")
         self.ids: dict[str, int] = model["vocab"]
         self.merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in {**self.ids, **self.special}.items()}
 
 
@@ -103,7 +114,8 @@ class PieceEncoder:
             text = self.special.sub(lambda m: self.numbers[m[0]], text)
         if not text.isascii():
             if not unicodedata.is_normalized("NFC", text):
-                text = unicodedata.normalize("NFC", text)
+                # Newer Unicode tables, such as Python's, order a few marks differently.
+                text = "".join(_compose(part) for part in _SURROGATES.split(text))
             text = text.replace("İ", "i̇")
         return text
 
@@ -131,7 +143,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after the other, and where each text's begin."""
         cleaned = [self._clean(t) for t in texts]
-        flat = np.frombuffer("\n".join(cleaned).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        flat = _codes("\n".join(cleaned))
         kinds, lower = _characters()
         low = lower[flat]
         first, last = self._spans(kinds[low], low)
@@ -157,7 +169,7 @@ class PieceEncoder:
         at = len(self.slots) + np.arange(len(hashes))
         special = (low[first] >= _FIRST_SPECIAL) & (low[first] < _FIRST_SPECIAL + len(self.special_ids))
         plain = ~special
-        joined = low[ranges(first[plain], last[plain] - first[plain])].tobytes().decode("utf-32-le")
+        joined = _text(low[ranges(first[plain], last[plain] - first[plain])])
         cuts = offsets_of(last[plain] - first[plain]).tolist()
         found = iter(self.encode_words([joined[a:b].encode() for a, b in zip(cuts, cuts[1:])]))
         ids = [[self.special_ids[low[f] - _FIRST_SPECIAL]] if s else next(found) for s, f in zip(special, first)]
