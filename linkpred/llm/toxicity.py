@@ -51,28 +51,35 @@ class Model:
 
 
 def maximal_segments(values: list[float]) -> list[tuple[int, int, float]]:
-    """All maximal segments of positive sum as ``(start, end, sum)``, in one pass.
+    """All maximal segments of positive sum as ``(start, end, sum)``, in linear time.
 
     After Ruzzo and Tompa: a new positive value is joined to the last segment
     that began lower and ended lower than it does, with all that lies between.
+    Each segment remembers the last one before it that began lower, so the
+    search never visits what lies between twice.  When none began lower, all
+    segments so far are final.
     """
-    found: list[list[float]] = []  # start, end, total before, total after
+    final: list[tuple[int, int, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before, total after, last that began lower
     total = 0.0
     for i, value in enumerate(values):
         before, total = total, total + value
         if value <= 0:
             continue
-        start = i
-        while found:
-            k = len(found) - 1
+        start, k = i, len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            start, before = int(found[k][0]), found[k][2]
+            start, _, before, _, lower = found[k]
             del found[k:]
-        found.append([start, i + 1, before, total])
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+            k = lower
+        if k < 0:
+            final += [(a, b, after - low) for a, b, low, after, _ in found]
+            found = []
+        found.append((start, i + 1, before, total, k))
+    return final + [(a, b, after - low) for a, b, low, after, _ in found]
 
 
 def _segments(model: Model, column: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]], Words]:

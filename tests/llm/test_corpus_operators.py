@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,17 @@ def test_trie_encoding_equals_the_library(library):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == want
 
 
+def test_every_character_is_encoded_as_the_library_does(library):
+    vocabulary = trie_bpe.Vocabulary(TOKENIZER)
+    encoder = trie_bpe.PieceEncoder(vocabulary, trie_bpe.TrieEncoder(vocabulary))
+    points = [i for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000]
+    for k in range(0, len(points), 50_000):
+        texts = [f"a{chr(i)}1" for i in points[k : k + 50_000]]
+        ids, at = encoder.encode(texts)
+        want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == want
+
+
 def test_encode_and_decode(odd, library):
     rows = {r.id: r for r in trie_bpe.encode_and_decode(odd, "doc_id", "body", TOKENIZER).collect()}
     for i, text in enumerate(ODD):
@@ -183,6 +195,13 @@ def test_maximal_segments_equal_brute_force():
         assert toxicity.maximal_segments(values) == best(values, 0, len(values))
 
 
+def test_many_segments_take_linear_time():
+    # Each segment begins lower than the one before, then each higher: the scan must not go through all of them again.
+    falling, rising = [1.0, -2.0] * 200_000, [2.0, -1.0, -0.5] * 200_000
+    assert len(toxicity.maximal_segments(falling)) == 200_000
+    assert toxicity.maximal_segments(rising) == [(0, 599_998, 100_001.5)]
+
+
 def test_toxic_passages(spark):
     pick = random.Random(4)
     # "badword" stands for an insult; all texts are made up.
