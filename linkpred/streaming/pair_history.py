@@ -1,20 +1,15 @@
 """A per-pair collaboration table maintained by daily upserts from the feed.
 
-Layout under one folder::
+A store (see ``linkpred.streaming.buckets``) has these parts::
 
-    pairs/<segment>     per (batch_id, a, b): links, first/last paper date and
-                        first load time of the rows loaded on UTC day batch_id
-    papers/<segment>    distinct (a, b, paper_id, batch_id)
+    pairs       (a, b, links, papers, ...): one row per pair as it stands, by a
+    papers      distinct (a, b, paper_id), by a
+    links       link_id and load time of every row applied, by its UTC load day
 
-    links/<segment>     the link_id and load time of every row applied
-
-A segment holds the rows applied by one call.  Only segments recorded as
-complete, after all their parts, are read, so a call stopped between two writes
-is simply repeated.  A call applies the rows whose ``link_id`` isn't stored:
-copies and repeated calls change nothing, and a row that lands late on a day
-applied before still counts.  The pair table merges all segments: sums for
-counts, min/max for times and a distinct count over the papers, which stays
-exact when one paper reaches a pair on several days.
+A call applies the rows whose ``link_id`` isn't stored: copies and repeated calls
+change nothing, and a row that lands late on a day applied before still counts.
+It reads and rewrites only the buckets of its days and pairs.  Papers are counted
+once per pair, also when one reaches it on several days.
 """
 
 from __future__ import annotations
@@ -24,32 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkpred.plans.storage import materialize
-from linkpred.streaming.candidates import day_number, last_batch, read_segments, write_segment
+from linkpred.streaming.buckets import Change, Store
+from linkpred.streaming.candidates import BATCH, day_number, last_batch
 from linkpred.streaming.feed import without_known
 
-BATCH = "batch_id"
-
+_TIMES = ["first_linked_at", "last_linked_at", "first_loaded_at"]
 PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("a", T.LongType()),
-        T.StructField("b", T.LongType()),
-        T.StructField("links", T.LongType()),
-        T.StructField("first_linked_at", T.TimestampType()),
-        T.StructField("last_linked_at", T.TimestampType()),
-        T.StructField("first_loaded_at", T.TimestampType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
+    [T.StructField(c, T.LongType()) for c in ("a", "b", "links", "papers")]
+    + [T.StructField(c, T.TimestampType()) for c in _TIMES]
 )
-PAPER_SCHEMA = T.StructType(
-    [
-        T.StructField("a", T.LongType()),
-        T.StructField("b", T.LongType()),
-        T.StructField("paper_id", T.LongType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
-)
-
-
+PAPER_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("a", "b", "paper_id")])
 LINK_SCHEMA = T.StructType([T.StructField("link_id", T.LongType()), T.StructField("loaded_at", T.TimestampType())])
 
 
@@ -63,9 +42,8 @@ def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day:
 
     Returns the last applied day (``yyyymmdd``).
     """
-    rows = feed.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).withColumn(
-        BATCH, day_number(F.col("loaded_at"))
-    )
+    day = day_number(F.col("loaded_at"))
+    rows = feed.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).withColumn(BATCH, day)
     if through_day is not None:
         rows = rows.where(F.col(BATCH) <= F.lit(through_day))
     keyed = rows.select(
@@ -77,43 +55,42 @@ def apply_days(spark: SparkSession, store: str, feed: DataFrame, *, through_day:
         "loaded_at",
         BATCH,
     )
-    keyed = materialize(without_known(keyed, read_segments(spark, store, "links", LINK_SCHEMA)))
-    per_day = keyed.groupBy(BATCH, "a", "b").agg(
-        F.count(F.lit(1)).alias("links"),
-        F.min("linked_at").alias("first_linked_at"),
-        F.max("linked_at").alias("last_linked_at"),
-        F.min("loaded_at").alias("first_loaded_at"),
-    )
-    papers = keyed.where(F.col("paper_id").isNotNull()).select("a", "b", "paper_id", BATCH).distinct()
-    first, last_day = keyed.agg(F.min(BATCH), F.max(BATCH)).first()
-    if first is None:
+    before = Store(spark, store)
+    days = before.touched(keyed, BATCH)
+    keyed = materialize(without_known(keyed, before.read("links", LINK_SCHEMA, days)))
+    last, count = keyed.agg(F.max(BATCH), F.count(F.lit(1))).first()
+    if last is None:
         return last_applied_day(spark, store)
-    parts = {
-        "pairs": per_day.select(*PAIR_SCHEMA.fieldNames()),
-        "papers": papers.select(*PAPER_SCHEMA.fieldNames()),
-        "links": keyed.select(*LINK_SCHEMA.fieldNames()),
-    }
-    write_segment(spark, store, first, last_day, parts)
-    return last_applied_day(spark, store)
 
-
-def pair_table(spark: SparkSession, store: str) -> DataFrame:
-    """The merged per-pair table over all applied days."""
-    pairs = read_segments(spark, store, "pairs", PAIR_SCHEMA)
-    papers = read_segments(spark, store, "papers", PAPER_SCHEMA)
-    merged = pairs.groupBy("a", "b").agg(
-        F.sum("links").cast("bigint").alias("links"),
+    change = Change(before, last, count)
+    applied = before.read("links", LINK_SCHEMA, before.touched(keyed, BATCH))
+    change.rewrite("links", applied.unionByName(keyed.select("link_id", "loaded_at")), day)
+
+    pairs = before.touched(keyed, "a")
+    papers = before.read("papers", PAPER_SCHEMA, pairs)
+    named = keyed.where(F.col("paper_id").isNotNull()).select("a", "b", "paper_id").distinct()
+    new_papers = materialize(named.join(papers, ["a", "b", "paper_id"], "left_anti"))
+    change.rewrite("papers", papers.unionByName(new_papers), "a")
+
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    no_time = [F.lit(None).cast("timestamp").alias(c) for c in _TIMES]
+    added = keyed.select(
+        "a", "b", one.alias("links"), none.alias("papers"), F.col("linked_at").alias("first_linked_at"),
+        F.col("linked_at").alias("last_linked_at"), F.col("loaded_at").alias("first_loaded_at"),
+    )
+    counted = new_papers.select("a", "b", none.alias("links"), one.alias("papers"), *no_time)
+    merged = before.read("pairs", PAIR_SCHEMA, pairs).unionByName(added).unionByName(counted).groupBy("a", "b").agg(
+        F.sum("links").alias("links"),
+        F.sum("papers").alias("papers"),
         F.min("first_linked_at").alias("first_linked_at"),
         F.max("last_linked_at").alias("last_linked_at"),
         F.min("first_loaded_at").alias("first_loaded_at"),
     )
-    paper_counts = papers.groupBy("a", "b").agg(F.count_distinct("paper_id").alias("papers"))
-    return merged.join(paper_counts, ["a", "b"], "left").select(
-        "a",
-        "b",
-        "links",
-        F.coalesce("papers", F.lit(0)).cast("bigint").alias("papers"),
-        "first_linked_at",
-        "last_linked_at",
-        "first_loaded_at",
-    )
+    change.rewrite("pairs", merged, "a")
+    change.commit()
+    return last_applied_day(spark, store)
+
+
+def pair_table(spark: SparkSession, store: str) -> DataFrame:
+    """The per-pair table over all applied days."""
+    return Store(spark, store).read("pairs", PAIR_SCHEMA)

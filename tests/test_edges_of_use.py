@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from linkpred.operators import approximate, graph, structure
 from linkpred.plans import evaluation
 from linkpred.streaming import candidates, pair_history
@@ -60,18 +62,16 @@ def test_refresh_counts_each_path_once(spark, scratch):
 
 def test_pair_history_after_a_stop_between_writes(spark, scratch, monkeypatch):
     store, links = f"{scratch}/pairs", feed(spark, [(1, 2, at(1), at(1)), (2, 1, at(2), at(2))])
-    whole = pair_history.write_segment
 
-    def stopped(spark, store, first, last, parts):
-        parts["pairs"].write.parquet(f"{store}/pairs/{0:08d}-{first:014d}-{last:014d}")
+    def stopped(change):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(pair_history, "write_segment", stopped)
-    try:
-        pair_history.apply_days(spark, store, links)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(pair_history, "write_segment", whole)
+    # All parts are written, but not that they are complete.
+    with monkeypatch.context() as patch:
+        patch.setattr(pair_history.Change, "commit", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            pair_history.apply_days(spark, store, links)
+    assert pair_history.last_applied_day(spark, store) is None
     pair_history.apply_days(spark, store, links)
     row = pair_history.pair_table(spark, store).first()
     assert (row.links, row.papers) == (2, 2)

@@ -17,6 +17,7 @@ from linkpred.sources.tables import LINK_FEED_SCHEMA
 from linkpred.streaming import candidates as increments
 from linkpred.streaming import feed as feedstream
 from linkpred.streaming import pair_history, state
+from linkpred.streaming.buckets import Store
 
 
 def _row(link_id, src, dst, day, paper=None, hour=0):
@@ -150,6 +151,39 @@ def test_incremental_batches_are_idempotent(spark, scratch, edges):
     )
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch, edges):
+    store = os.path.join(scratch, "store")
+    # Made-up groups of four authors in a row, far apart from each other.
+    links = [(4 * k + i, 4 * k + i + 1) for k in range(300) for i in range(3)]
+    increments.write_base(spark, store, graph.canonical_edges(edges(links)))
+    before = Store(spark, store)
+    new = [(4, 7), (7, 401)]
+    rows = edges(new).withColumn("batch_id", F.lit(1).cast("bigint"))
+    increments.apply_batches(spark, store, rows)
+    after = Store(spark, store)
+    changed = {p: sum(after.places[p][b] != v for b, v in before.places[p].items()) for p in before.places}
+    assert len(before.places["pairs"]) == 32
+    assert 1 <= changed["neighbors"] <= 3 and 1 <= changed["pairs"] <= 8 and changed["best"] == changed["pairs"]
+
+    want = pairs.unlinked_candidates(graph.canonical_edges(edges(links + new)))
+    assert sorted(map(tuple, increments.candidates(spark, store).collect())) == sorted(map(tuple, want.collect()))
+    top = sorted(map(tuple, want.collect()), key=lambda r: (-r[2], r[0], r[1]))
+    for limit in (5, 150):
+        assert list(map(tuple, increments.top_candidates(spark, store, limit).collect())) == top[:limit]
+
+
+def test_candidates_as_of_a_batch_within_a_call(spark, scratch, edges):
+    store = os.path.join(scratch, "store")
+    rows = _feed(spark, _all_rows()).select("src", "dst", F.dayofmonth("loaded_at").cast("bigint").alias("batch_id"))
+    increments.apply_batches(spark, store, rows.where("batch_id = 1"))
+    increments.apply_batches(spark, store, rows)
+    for day in (1, 2, 3):
+        ends = [(r[1], r[2]) for batch in BATCHES[:day] for r in batch]
+        want = pairs.unlinked_candidates(graph.canonical_edges(edges(ends)))
+        got = increments.candidates(spark, store, upto=day)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_daily_refresh_resumes(spark, scratch):
     store = os.path.join(scratch, "store")
     feed = _feed(spark, _all_rows())
