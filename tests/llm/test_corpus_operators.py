@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import sys
 from collections import Counter
 
@@ -164,6 +165,47 @@ def test_license_notices(spark):
     assert got == {0: None, 1: None, 2: None, 3: "MIT", 4: "GPL-3.0"}
 
 
+def test_close_licenses_are_told_apart(spark):
+    templates = licenses.TEMPLATES
+    docs = spark.createDataFrame([(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(templates)], "id bigint, text string")
+    got = {r.id: [n.license for n in r.notices] for r in licenses.scan_licenses(docs, "id", "text").collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(templates)}
+    # Notices made up for the test: an unknown version, a changed word, and two licences side by side.
+    texts = [
+        "This work is licensed under the GNU General Public License, version 1.",
+        templates[[n for n, _ in templates].index("GPL-3.0") + 1][1].replace("program", "file"),
+        "This work is licensed under the GNU Affero General Public License, version 3. Released under the MIT License.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    got = {r.id: [n.license for n in r.notices] for r in licenses.scan_licenses(docs, "id", "text").collect()}
+    assert got == {0: [], 1: ["GPL-3.0"], 2: ["AGPL-3.0", "MIT"]}
+
+
+def test_license_similarity_equals_brute_force(spark):
+    def grams(text):
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        return list(zip(words, words[1:]))
+
+    def best(text, template):
+        runs, wanted = grams(text), {*grams(template)}
+        spans = [runs[a:b] for a in range(len(runs)) for b in range(a + 1, len(runs) + 1)]
+        return max((2 * len({*s} & wanted) / (len(s) + len(wanted)) for s in spans), default=0.0)
+
+    pick = random.Random(8)
+    template = "one may use copy and share this work under the terms below"
+    words = template.split()
+    texts = []
+    for _ in range(200):
+        own = [w for w in words if pick.random() < 0.93]
+        own.insert(pick.randrange(len(own) + 1), pick.choice(["extra", "copy", "the terms"]))
+        texts.append(" ".join([*pick.choices(words, k=3), *own, *pick.choices(["other", *words], k=4)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    got = {r.id: r.similarity for r in licenses.scan_licenses(docs, "id", "text", templates=[("Own", template)]).collect()}
+    want = {i: best(t, template) for i, t in enumerate(texts)}
+    assert 20 < sum(w >= licenses.LEAST for w in want.values()) < 200
+    assert got == {i: pytest.approx(w) if w >= licenses.LEAST else None for i, w in want.items()}
+
+
 def test_license_notices_within_other_text(spark):
     # Made-up notices: amid a line, wrapped over two lines, with a word put in, and none.
     texts = [
