@@ -251,7 +251,9 @@ def mine_phrases(
         F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("group"),
         F.col(text_column).cast("string").alias("text"),
     )
-    rows.mapInArrow(partial(_index, index_words=index_words), _INDEX).write.option("compression", "zstd").parquet(folder)
+    # Spark holds a whole row group in memory, and by default that is a hundred indexes.
+    write = rows.mapInArrow(partial(_index, index_words=index_words), _INDEX).write
+    write.option("compression", "zstd").option("parquet.block.row.count.limit", 1).parquet(folder)
     index = spark.read.parquet(folder)
 
     entries = index.select("group", F.inline(F.arrays_zip("keys", "words", "counts")))

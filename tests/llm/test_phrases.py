@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkpred.llm import phrases, queries
+from linkpred.plans.storage import shared_folder
 
 
 def brute(rows, least=10, share=50, top=2000):
@@ -64,3 +67,14 @@ def test_empty_table(spark):
 def test_documents(spark, tiny):
     rows = spark.read.parquet(f"{tiny}/documents.parquet").select("lang", "text").collect()
     assert sorted(map(tuple, queries.collocations(spark, tiny).collect())) == brute(rows)
+
+
+def test_indexes_are_read_one_by_one(spark):
+    """A task's memory doesn't grow with the number of indexes in a file."""
+    docs = spark.createDataFrame([(lang, "a b c") for lang in ("de", "en", "fr")], "lang string, text string")
+    before = set(Path(shared_folder(spark).removeprefix("file:")).glob("phrase-index-*"))
+    phrases.mine_phrases(docs.coalesce(1), "text", "lang")
+    (folder,) = set(Path(shared_folder(spark).removeprefix("file:")).glob("phrase-index-*")) - before
+    files = [pq.read_metadata(f) for f in folder.glob("*.parquet")]
+    assert all(f.num_row_groups == f.num_rows for f in files)
+    assert max(f.num_rows for f in files) > 1
