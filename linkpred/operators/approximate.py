@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 from linkpred.operators.graph import adjacency_from_canonical, node_degrees, two_hop_pairs
 from linkpred.operators.structure import simple_edges
+from linkpred.plans.storage import materialize
 
 # Relative standard deviation asked of the HyperLogLog++ sketches.
 SKETCH_RSD = 0.005
 
+#: Neighbors from which a task computes MinHash signatures, on average.
+SIGNATURE_ROWS = 1_000_000
+
 
 def graph_size_estimate(edges: DataFrame) -> DataFrame:
     """One row: ``nodes_estimate`` and ``edges_estimate`` of an edge list."""
@@ -56,14 +60,21 @@ def triangle_estimate(canonical: DataFrame, *, sample: int = 200_000, seed: int
 
 
 def minhash_signatures(adjacency: DataFrame, hashes: int) -> DataFrame:
-    """``(node, sig)``: ``hashes`` MinHash values of each node's neighbor set.
+    """``(node, degree, sig)``: ``hashes`` MinHash values of each node's neighbor set, cut to 31 bits.
 
-    One aggregation with one ``min`` per hash function; partial aggregation
-    folds a hub's neighbors inside each map task.
+    A node's values are far wider than its neighbors, so the neighbors are
+    brought together first and no unfinished values are shuffled.  The number
+    of tasks follows the number of neighbors, which bounds the memory of each.
     """
-    mins = [F.min(F.xxhash64(F.col("dst"), F.lit(i))).alias(f"h{i}") for i in range(hashes)]
-    sig = adjacency.groupBy(F.col("src").alias("node")).agg(*mins)
-    return sig.select("node", F.array(*[f"h{i}" for i in range(hashes)]).alias("sig"))
+    cores = adjacency.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, adjacency.count() // SIGNATURE_ROWS + 1)
+    mins = [
+        F.min(F.xxhash64(F.col("dst"), F.lit(i))).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int").alias(f"h{i}")
+        for i in range(hashes)
+    ]
+    together = adjacency.select(F.col("src").alias("node"), "dst").repartition(tasks, "node")
+    sig = together.groupBy("node").agg(F.count(F.lit(1)).alias("degree"), *mins)
+    return sig.select("node", "degree", F.array(*[f"h{i}" for i in range(hashes)]).alias("sig"))
 
 
 def similar_pairs(
@@ -79,11 +90,12 @@ def similar_pairs(
     Returns ``(u, v, jaccard_estimate)``.  Pairs found through a shared band
     bucket are verified against their exact Jaccard (a join of the found
     pairs with both neighbor lists, not an all-pairs comparison) and those
-    below ``verify_at`` are dropped.
+    below ``verify_at`` are dropped.  Sets whose sizes alone rule out
+    ``verify_at`` are dropped before their signatures are compared.
     """
     hashes = bands * rows_per_band
     adj = adjacency_from_canonical(canonical)
-    sig = minhash_signatures(adj, hashes)
+    sig = materialize(minhash_signatures(adj, hashes))
     band_cols = [
         F.struct(
             F.lit(b).alias("band"),
@@ -91,10 +103,12 @@ def similar_pairs(
         )
         for b in range(bands)
     ]
-    buckets = sig.select("node", F.explode(F.array(*band_cols)).alias("bb")).select(
-        F.xxhash64("bb.band", "bb.bucket").alias("src"), F.col("node").alias("dst")
+    buckets = sig.select("node", "degree", F.explode(F.array(*band_cols)).alias("bb")).select(
+        F.xxhash64("bb.band", "bb.bucket").alias("src"), F.col("node").alias("dst"), F.col("degree").alias("size")
     )
-    found = two_hop_pairs(buckets).select("u", "v").distinct()
+    # No Jaccard coefficient is above the ratio of the sizes.
+    ratio = F.least("u_size", "v_size") / F.greatest("u_size", "v_size")
+    found = two_hop_pairs(buckets, carry=["size"]).where(ratio >= verify_at).select("u", "v").distinct()
     links = simple_edges(canonical).select(F.col("a").alias("u"), F.col("b").alias("v"))
     found = found.join(links, ["u", "v"], "left_anti")
     su = sig.select(F.col("node").alias("u"), F.col("sig").alias("su"))
