@@ -160,7 +160,7 @@ def top_common_with_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_jaccard_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 candidates by Jaccard plus every pair tied with the 20th, exactly."""
-    scored = materialize(predict.jaccard_candidates(_canonical(spark, folder)))
+    scored = materialize(predict.leading_by_jaccard(_canonical(spark, folder), TOP))
     return ranking.top_with_ties(scored, "jaccard", TOP, exact_ratio=("common", "union_size"))
 
 
