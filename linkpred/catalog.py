@@ -20,6 +20,7 @@ from linkpred.operators import (
     communities,
     explain,
     graph,
+    leading,
     pairs,
     profile,
     ranking,
@@ -201,7 +202,7 @@ def preferential_attachment_top(spark: SparkSession, folder: str) -> DataFrame:
 
 def cosine_top(spark: SparkSession, folder: str) -> DataFrame:
     """Top 20 candidates by cosine (Salton) similarity."""
-    scored = pairs.with_similarity_scores(pairs.candidate_scores(_canonical(spark, folder)))
+    scored = pairs.with_similarity_scores(leading.leading_candidates(_canonical(spark, folder), TOP, by_cosine=True))
     return ranking.top_links(scored, "cosine", TOP).select("u", "v", "common", "cosine")
 
 
