@@ -25,6 +25,8 @@ from linkpred.llm.arrays import offsets_of, ranges, span_hashes
 END = "</w>"
 #: Words, and pairs of tokens, remembered by a task before it starts afresh.
 REMEMBERED = 200_000
+#: Code points that are looked up in the tokenizer library at once.
+CODE_POINTS = 1 << 14
 #: The pre-tokenizer's pattern, which the splitting below follows.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -36,16 +38,25 @@ _SURROGATES = re.compile("([\ud800-\udfff])")
 
 @cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """The kind and the lower-case form of every code point, by the tokenizer library's own Unicode tables."""
+    """The kind and the lower-case form of every code point, by the tokenizer library's own Unicode tables.
+
+    The library takes far more memory than its text does, so it gets a part of the code points at a time.
+    """
     kinds = np.full(sys.maxunicode + 1, _OTHER, dtype=np.uint8)
     lower = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     # Surrogates stand for special tokens, and İ is taken apart before.
-    points = np.delete(lower, [ord("İ"), *range(0xD800, 0xE000)])
-    text = _text(points)
-    lower[points] = _codes(normalizers.Lowercase().normalize_str(text))
-    for pattern, kind in ((r"\p{L}", _LETTER), (r"\p{N}", _NUMBER), (r"\s", _SPACE)):
-        left = _codes(normalizers.Replace(Regex(pattern), "\0").normalize_str(text))
-        kinds[points[(left == 0) & (points != 0)]] = kind
+    every = np.delete(lower, [ord("İ"), *range(0xD800, 0xE000)])
+    replaced = [
+        (normalizers.Replace(Regex(pattern), "\0"), kind)
+        for pattern, kind in ((r"\p{L}", _LETTER), (r"\p{N}", _NUMBER), (r"\s", _SPACE))
+    ]
+    for first in range(0, len(every), CODE_POINTS):
+        points = every[first : first + CODE_POINTS]
+        text = _text(points)
+        lower[points] = _codes(normalizers.Lowercase().normalize_str(text))
+        for replace, kind in replaced:
+            left = _codes(replace.normalize_str(text))
+            kinds[points[(left == 0) & (points != 0)]] = kind
     kinds[_FIRST_SPECIAL : _FIRST_SPECIAL + 1024] = _SPECIAL
     return kinds, lower
 
