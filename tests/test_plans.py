@@ -50,3 +50,11 @@ def test_as_of_cut_is_pushed_into_the_scan(spark, tiny):
 
     plan = _plan(known_before(tables.link_feed(spark, tiny), dt.datetime(2022, 1, 1)))
     assert "LessThan(loaded_at" in plan
+
+
+def test_signatures_are_complete_before_they_leave_a_task(spark, tiny):
+    from linkpred.operators.approximate import minhash_signatures
+
+    adjacency = graph.undirected_edges(tables.coauthor_edges(spark, tiny))
+    above_shuffles = _plan(minhash_signatures(adjacency, 8)).split("Exchange")[0]
+    assert above_shuffles.count("HashAggregate") == 2
