@@ -17,6 +17,7 @@ Node degrees are computed at once, since the number of tasks follows from them.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ NEIGHBOR_WEIGHTS = {
 }
 
 
+#: Nodes of most neighbors whose pairs ``pair_totals`` counts without listing them.
+HUBS = 8
+
+
 def _pairs(
     canonical: DataFrame,
     links: str | None,
@@ -93,6 +98,37 @@ def pair_table(
     return _pairs(canonical, links, weights=weights, neighbor_degrees=neighbor_degrees, block=block)
 
 
+def pair_totals(canonical: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """One row ``(pairs, candidates)``: how many pairs share a neighbor, and how many of these are not linked.
+
+    A node linked to a fixed part of the graph is shared by a number of pairs
+    that grows with the square of the graph.  So for the ``HUBS`` nodes of most
+    neighbors, nodes are only grouped by which of them they are linked to:
+    the sizes of these groups give the number of pairs that share one.  The
+    paths over all other nodes are listed, and pairs that share a hub left out.
+    """
+    adj = adjacency_from_canonical(canonical)
+    degrees = materialize(node_degrees(adj))
+    hubs = [row.node for row in degrees.orderBy(F.desc("degree"), "node").limit(HUBS).collect()]
+    bit = sum((F.when(F.col("src") == hub, 1 << i).otherwise(0) for i, hub in enumerate(hubs)), F.lit(0))
+    near = materialize(adj.where(F.col("src").isin(hubs)).groupBy(F.col("dst").alias("node")).agg(F.sum(bit).alias("hubs")))
+    groups = [(row.hubs, row["count"]) for row in near.groupBy("hubs").count().collect()]
+    over_hubs = sum(n * (n - 1) // 2 for _, n in groups) + sum(n * m for (a, n), (b, m) in combinations(groups, 2) if a & b)
+
+    edges = canonical.where(F.col("a") < F.col("b")).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    share_hub = F.col("u_hubs").bitwiseAND(F.col("v_hubs")) != 0
+    linked_over_hubs = edges.join(near.toDF("u", "u_hubs"), "u").join(near.toDF("v", "v_hubs"), "v").where(share_hub).count()
+
+    others = adj.where(~F.col("src").isin(hubs)).join(near.withColumnRenamed("node", "dst"), "dst", "left").fillna(0, ["hubs"])
+    meetings = Meetings(others, degrees.where(~F.col("node").isin(hubs)), block)
+    found = meetings.paths([], ["hubs"]).where(~share_hub).select("task", "u", "v").distinct()
+    edges = meetings.with_task(edges).withColumn("linked", F.lit(1)).hint("shuffle_hash")
+    counts = found.join(edges, ["task", "u", "v"], "left").agg(F.count(F.lit(1)).alias("n"), F.count("linked").alias("linked"))
+    return counts.select(
+        (F.col("n") + over_hubs).alias("pairs"), (F.col("n") - F.col("linked") + (over_hubs - linked_over_hubs)).alias("candidates")
+    )
+
+
 def _pair_stats(canonical: DataFrame, *, unlinked_only: bool, **kw) -> DataFrame:
     return _pairs(canonical, "drop" if unlinked_only else None, **kw)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkpred.operators.graph import adjacency_from_canonical, node_degrees
-from linkpred.operators.pairs import pair_table
+from linkpred.operators.pairs import pair_totals
 
 
 def _endpoints(edges: DataFrame) -> DataFrame:
@@ -54,8 +54,6 @@ def graph_summary(edges: DataFrame, canonical: DataFrame, *, rows_name: str = "i
     """One-row size profile of a graph and of its link-prediction workload."""
     adj = adjacency_from_canonical(canonical)
     deg = node_degrees(adj)
-    table = pair_table(canonical, with_links=True)
-    shared = F.col("common") > 0
     one_row = [
         edges.agg(F.count(F.lit(1)).alias(rows_name)),
         fanout(deg).agg(
@@ -65,7 +63,7 @@ def graph_summary(edges: DataFrame, canonical: DataFrame, *, rows_name: str = "i
             F.sum("fanout").alias("two_hop"),
         ),
         canonical.agg(F.count(F.lit(1)).alias("edges"), F.count_if(F.col("a") == F.col("b")).alias("self_loops")),
-        table.agg(F.count_if(shared).alias("pairs"), F.count_if(shared & (F.col("linked") == 0)).alias("candidates")),
+        pair_totals(canonical),
     ]
     names = [rows_name, "nodes", "edges", "self_loops", "max_degree", "adjacency", "two_hop", "pairs", "candidates"]
     # Each part is an aggregate of one row, and so is their combination.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from linkpred.operators import graph, pairs
+from linkpred.operators import graph, pairs, profile
 from linkpred.plans import predict
 
 GRAPHS = {
@@ -133,3 +135,25 @@ def test_pruned_top_equals_full_top(spark, edges, name, limit):
     full = top_links(pairs.unlinked_candidates(canonical), "common", limit).collect()
     pruned = pairs.top_candidates_by_common(canonical, limit, probe_nodes=3).collect()
     assert [tuple(r) for r in pruned] == [tuple(r) for r in full]
+
+
+def test_pairs_of_hubs_are_counted_without_their_paths(edges, monkeypatch):
+    """Made-up graph: two hubs with loops share some neighbors, which are partly linked."""
+    links = {(0, n) for n in range(0, 60)} | {(1, n) for n in range(1, 90, 2)} | {(n, n + 3) for n in range(2, 95)}
+    near = {}
+    for a, b in links:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    met = {p for n in near.values() for p in combinations(sorted(n), 2)}
+    listed = []
+
+    class Spy(pairs.Meetings):
+        def __init__(self, adjacency, degrees, block):
+            listed.append(degrees.agg(F.max("degree")).first()[0])
+            super().__init__(adjacency, degrees, block)
+
+    monkeypatch.setattr(pairs, "Meetings", Spy)
+    canonical = graph.canonical_edges(edges(sorted(links)))
+    row = profile.graph_summary(edges(sorted(links)), canonical).first()
+    assert (row.pairs, row.candidates) == (len(met), len(met - links))
+    assert max(listed) < 10
