@@ -45,3 +45,13 @@ def test_no_pair_is_shuffled(edges, links):
     found = pairs.unlinked_candidates(graph.canonical_edges(edges(sorted(links))))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(u" not in plan and "hashpartitioning(task" not in plan
+
+
+def test_tasks_that_add_degrees_follow_the_links(edges, monkeypatch):
+    seen = []
+    monkeypatch.setattr(graph, "TASK_LINKS", 5)
+    monkeypatch.setattr(pairs, "Meetings", lambda rows, *rest: seen.append(rows) or Meetings(rows, *rest))
+    canonical = graph.canonical_edges(edges([(x, y) for x in range(15) for y in range(x % 3, x)]))
+    found = pairs.candidate_scores(canonical)
+    assert found.where("common > least(deg_u, deg_v)").isEmpty()
+    assert seen[0].rdd.getNumPartitions() == canonical.count() // 5 + 1 > 8
