@@ -55,3 +55,15 @@ def test_tasks_that_add_degrees_follow_the_links(edges, monkeypatch):
     found = pairs.candidate_scores(canonical)
     assert found.where("common > least(deg_u, deg_v)").isEmpty()
     assert seen[0].rdd.getNumPartitions() == canonical.count() // 5 + 1 > 8
+
+
+def test_what_is_known_of_pairs_is_added_without_a_shuffle_of_pairs(spark, edges, links):
+    canonical = graph.canonical_edges(edges(sorted(links)))
+    plain = {(r.u, r.v): r.common for r in pairs.candidate_scores(canonical).collect()}
+    some = {pair: i for i, pair in enumerate(sorted(plain)[::3])}
+    known = spark.createDataFrame([(*pair, i) for pair, i in some.items()] + [(900, 901, -1)], "u bigint, v bigint, label int")
+    found = pairs.candidate_scores(canonical, known=known)
+    rows = found.collect()
+    assert len(rows) == len(plain)
+    assert {(r.u, r.v): (r.common, r.label) for r in rows} == {pair: (n, some.get(pair)) for pair, n in plain.items()}
+    assert "hashpartitioning(u" not in found._jdf.queryExecution().executedPlan().toString()
